@@ -75,3 +75,17 @@ def midnight(day: Column | str) -> Column:
     """A date as the ``timestamp_ntz`` of its first instant."""
     day = F.col(day) if isinstance(day, str) else day
     return day.cast("timestamp_ntz")
+
+
+@dataclass(frozen=True)
+class AllTime:
+    """The unbounded range: every non-null timestamp is in it."""
+
+    def contains(self, ts: Column | str) -> Column:
+        ts = F.col(ts) if isinstance(ts, str) else ts
+        return ts.isNotNull()
+
+
+def ntz_literal(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal of a wall-clock datetime, independent of time zones."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
