@@ -109,7 +109,7 @@ def publications_by_tier_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_publications_job(spark: SparkSession, root: str) -> DataFrame:
-    return act.publications_by_tier(_tables(spark, root), RANGE, act.MONTH_BUCKETS)
+    return act.publications_by_tier(_tables(spark, root), RANGE, act.month_buckets())
 
 
 def account_activity_job(spark: SparkSession, root: str) -> DataFrame:
@@ -117,7 +117,7 @@ def account_activity_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_account_activity_job(spark: SparkSession, root: str) -> DataFrame:
-    return act.account_activity(_tables(spark, root), RANGE, act.MONTH_BUCKETS)
+    return act.account_activity(_tables(spark, root), RANGE, act.month_buckets())
 
 
 def active_users_job(spark: SparkSession, root: str) -> DataFrame:
@@ -125,7 +125,7 @@ def active_users_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_active_users_job(spark: SparkSession, root: str) -> DataFrame:
-    return act.active_users(act.account_activity(_tables(spark, root), RANGE, act.MONTH_BUCKETS), ["yr", "mth"])
+    return act.active_users(act.account_activity(_tables(spark, root), RANGE, act.month_buckets()), ["yr", "mth"])
 
 
 def approx_active_users_job(spark: SparkSession, root: str) -> DataFrame:
@@ -133,7 +133,7 @@ def approx_active_users_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_monthly_active_users_job(spark: SparkSession, root: str) -> DataFrame:
-    return act.approx_active_users(_tables(spark, root), RANGE, act.MONTH_BUCKETS)
+    return act.approx_active_users(_tables(spark, root), RANGE, act.month_buckets())
 
 
 def monthly_activity_spine_job(spark: SparkSession, root: str) -> DataFrame:
@@ -164,7 +164,7 @@ def share_of_total_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def share_of_month_job(spark: SparkSession, root: str) -> DataFrame:
-    activity = act.account_activity(_tables(spark, root), RANGE, act.MONTH_BUCKETS)
+    activity = act.account_activity(_tables(spark, root), RANGE, act.month_buckets())
     return reports.activity_metrics(activity, ["yr", "mth"]).select(*_share_columns(["yr", "mth"]))
 
 
@@ -178,7 +178,7 @@ def tier_quartiles_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_tier_quartiles_job(spark: SparkSession, root: str) -> DataFrame:
-    activity = act.account_activity(_tables(spark, root), RANGE, act.MONTH_BUCKETS)
+    activity = act.account_activity(_tables(spark, root), RANGE, act.month_buckets())
     return quantiles.tier_quartiles(activity, ["yr", "mth"])
 
 

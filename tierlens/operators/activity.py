@@ -16,15 +16,19 @@ from tierlens.functions.time import DateRange, day_bucket
 from tierlens.operators.attribution import account_tier_activity, contract_activity
 from tierlens.sources.tables import Tables
 
-TS = F.col("first_online_at")
-
 # Time buckets of an event: none, calendar month, calendar day.
 NO_BUCKETS: tuple[tuple[str, Column], ...] = ()
-MONTH_BUCKETS: tuple[tuple[str, Column], ...] = (
-    ("yr", F.year(TS).cast("int")),
-    ("mth", F.month(TS).cast("int")),
-)
-DAY_BUCKETS: tuple[tuple[str, Column], ...] = (("timestamp", day_bucket(TS)),)
+
+
+def month_buckets() -> tuple[tuple[str, Column], ...]:
+    """``yr`` and ``mth`` of the event time."""
+    ts = F.col("first_online_at")
+    return (("yr", F.year(ts).cast("int")), ("mth", F.month(ts).cast("int")))
+
+
+def day_buckets() -> tuple[tuple[str, Column], ...]:
+    """Calendar date of the event time, as ``timestamp``."""
+    return (("timestamp", day_bucket(F.col("first_online_at"))),)
 
 
 def _keys(buckets: Sequence[tuple[str, Column]]) -> list[str]:
@@ -73,7 +77,7 @@ def activity_spine(tables: Tables, window: DateRange) -> DataFrame:
 
     ``named`` counts facts whose publication name is not null (empty counts).
     """
-    act = contract_activity(tables, {"n": window}, MONTH_BUCKETS, named="named")
+    act = contract_activity(tables, {"n": window}, month_buckets(), named="named")
     return act.groupBy("yr", "mth", tier_label("raw_tier").alias("tier")).agg(
         F.sum("named").cast("long").alias("named")
     )
@@ -85,7 +89,7 @@ def daily_tier_counts(tables: Tables, rng: DateRange) -> DataFrame:
     Codes come from the raw contract tier; every unlisted value shares the null
     code. The counts sum to the number of facts.
     """
-    act = contract_activity(tables, {"publication_count": rng}, DAY_BUCKETS)
+    act = contract_activity(tables, {"publication_count": rng}, day_buckets())
     return act.groupBy("timestamp", tier_code("raw_tier").alias("tier")).agg(
         F.sum("publication_count").cast("long").alias("publication_count")
     )

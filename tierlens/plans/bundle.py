@@ -51,8 +51,12 @@ def report_snapshot(tables: Tables, start=DEFAULT_START, end=DEFAULT_END, spine=
     return overview, monthly
 
 
-OVERVIEW_ORDER = (F.lower("tier"), F.col("tier"))
-MONTHLY_ORDER = (F.col("yr"), F.col("mth"), F.lower("tier"), F.col("tier"))
+def _overview_order():
+    return (F.lower("tier"), F.col("tier"))
+
+
+def _monthly_order():
+    return (F.col("yr"), F.col("mth"), F.lower("tier"), F.col("tier"))
 
 
 def _count_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -73,8 +77,8 @@ def report_bundle(
     overview, monthly = report_snapshot(tables, start, end, spine)
     tiers = resolve_tiers(tier)
     ov_name, br_name = report_names(tier, start, end)
-    write_csv(tier_selection(overview, tiers), f"{out_dir}/{ov_name}", OVERVIEW_ORDER, mode)
-    write_csv(tier_selection(monthly, tiers), f"{out_dir}/{br_name}", MONTHLY_ORDER, mode)
+    write_csv(tier_selection(overview, tiers), f"{out_dir}/{ov_name}", _overview_order(), mode)
+    write_csv(tier_selection(monthly, tiers), f"{out_dir}/{br_name}", _monthly_order(), mode)
     return _count_lines(spark, f"{out_dir}/{ov_name}").select(
         F.lit("overview").alias("report"), F.lit(ov_name).alias("path"), "rows"
     ).unionByName(
@@ -106,8 +110,8 @@ def report_bundle_per_tier(
     parts = []
     for tier in tiers:
         ov_name, br_name = report_names(tier, start, end)
-        write_csv(tier_selection(overview, [tier]), f"{out_dir}/{ov_name}", OVERVIEW_ORDER, mode)
-        write_csv(tier_selection(monthly, [tier]), f"{out_dir}/{br_name}", MONTHLY_ORDER, mode)
+        write_csv(tier_selection(overview, [tier]), f"{out_dir}/{ov_name}", _overview_order(), mode)
+        write_csv(tier_selection(monthly, [tier]), f"{out_dir}/{br_name}", _monthly_order(), mode)
         for report, name in (("overview", ov_name), ("breakdown", br_name)):
             parts.append(
                 _count_lines(spark, f"{out_dir}/{name}").select(

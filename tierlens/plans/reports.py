@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tierlens.functions.rounding import int_div, ratio_half_up, round_half_even
 from tierlens.functions.tiers import resolve_tiers
 from tierlens.functions.time import DateRange
-from tierlens.operators.activity import MONTH_BUCKETS
+from tierlens.operators.activity import month_buckets
 from tierlens.operators.attribution import account_tier_activity
 from tierlens.operators.lifecycle import lifecycle_counts, monthly_lifecycle, tier_membership
 from tierlens.operators.quantiles import FENCE_K
@@ -162,7 +162,7 @@ def monthly_activity_with_spine(tables: Tables, rng: DateRange, window: DateRang
     Both come from a single pass over publications that counts each group's
     facts in the range and in the window side by side.
     """
-    both = account_tier_activity(tables, {"publication_count": rng, "in_window": window}, MONTH_BUCKETS)
+    both = account_tier_activity(tables, {"publication_count": rng, "in_window": window}, month_buckets())
     activity = both.where(F.col("publication_count") > 0).select(
         "yr", "mth", "tier", "account_id", "publication_count"
     )
