@@ -46,7 +46,7 @@ def account_contracts(tables: Tables) -> DataFrame:
     )
 
 
-def _contract_keys(tables: Tables) -> DataFrame:
+def contract_keys(tables: Tables) -> DataFrame:
     """``account_id, raw_tier`` per contract row whose account exists."""
     c = tables.contracts.where(F.col("account_id").isNotNull()).select(
         "account_id", F.col("tier").alias("raw_tier")
@@ -62,7 +62,7 @@ def publication_facts(tables: Tables, rng: DateRange) -> DataFrame:
     facts = (
         pubs.where(F.col("group_id").isNotNull())
         .join(groups.where(F.col("account_id").isNotNull()), "group_id", "inner")
-        .join(_contract_keys(tables), "account_id", "inner")
+        .join(contract_keys(tables), "account_id", "inner")
     )
     return facts.select(
         "id", "group_id", "account_id", "raw_tier", tier_label("raw_tier").alias("tier"), "first_online_at"
@@ -102,7 +102,7 @@ def contract_activity(
         aggs.append(F.count_if(ranges[0][1].contains(ts) & F.col("name").isNotNull()).alias(named))
     per_group = pubs.groupBy("group_id", *[e.alias(b) for b, e in buckets]).agg(*aggs)
     groups = tables.groups.where(F.col("account_id").isNotNull()).select(F.col("id").alias("group_id"), "account_id")
-    out = per_group.join(groups, "group_id", "inner").join(_contract_keys(tables), "account_id", "inner")
+    out = per_group.join(groups, "group_id", "inner").join(contract_keys(tables), "account_id", "inner")
     cols = bucket_names + ["account_id", "raw_tier"] + [m for m, _ in ranges] + ([named] if named else [])
     return out.select(*cols)
 
