@@ -353,6 +353,11 @@ def forecast_backtest_job(spark: SparkSession, root: str) -> DataFrame:
     return forecasting.tier_backtest(_tables(spark, root))
 
 
+def forecast_accuracy_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Backtest error of tiers 1-7 for hold-outs of 7, 14 and 30 positions."""
+    return forecasting.tier_forecast_accuracy(_tables(spark, root))
+
+
 def group_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     """Rounded 30-step forecasts of every publication group's daily series."""
     t = _tables(spark, root)

@@ -17,6 +17,7 @@ from tierlens.operators.activity import daily_tier_counts
 from tierlens.operators.forecast import (
     HORIZON,
     fit_models,
+    forecast_accuracy,
     forecast_backtest,
     forecast_rows,
     history_with_forecast,
@@ -75,3 +76,13 @@ def tier_history_with_forecast(tables: Tables, start=DEFAULT_START, end=DEFAULT_
 def tier_backtest(tables: Tables, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     series = tier_series(tables, start, end)
     return forecast_backtest(series, ["tier"], partitions=len(FORECAST_CODES))
+
+
+def tier_forecast_accuracy(tables: Tables, start=DEFAULT_START, end=DEFAULT_END, holdouts=(7, 14, HORIZON)) -> DataFrame:
+    """Backtest error of codes 1-7 at each hold-out length, against the naive seasonal forecast.
+
+    Shows how far ahead the fitted forecasts stay better than repeating last
+    season's change, which is the horizon a forecast report can support.
+    """
+    series = tier_series(tables, start, end)
+    return forecast_accuracy(series, ["tier"], holdouts, partitions=len(FORECAST_CODES))
