@@ -20,7 +20,8 @@ from tierlens.plans.reports import (
     DEFAULT_END,
     DEFAULT_SPINE,
     DEFAULT_START,
-    monthly_activity_with_spine,
+    monthly_activity,
+    monthly_activity_metrics,
     monthly_frame,
     overview_frame,
 )
@@ -40,14 +41,14 @@ def report_snapshot(tables: Tables, start=DEFAULT_START, end=DEFAULT_END, spine=
     rng = DateRange.of(start, end)
     window = rng if spine is None else DateRange.of(*spine)
     members = tier_membership(tables).checkpoint(eager=True)
-    monthly_act, spine_keys = monthly_activity_with_spine(tables, rng, window)
-    monthly_act = monthly_act.checkpoint(eager=True)
-    spine_keys = spine_keys.checkpoint(eager=True)
-    overview_act = monthly_act.groupBy("tier", "account_id").agg(
-        F.sum("publication_count").cast("long").alias("publication_count")
+    monthly_act = monthly_activity(tables, rng, window).checkpoint(eager=True)
+    overview_act = (
+        monthly_act.where(F.col("publication_count") > 0)
+        .groupBy("tier", "account_id")
+        .agg(F.sum("publication_count").cast("long").alias("publication_count"))
     )
     overview = overview_frame(members, overview_act, rng)
-    monthly = monthly_frame(members, monthly_act, spine_keys, rng)
+    monthly = monthly_frame(members, monthly_activity_metrics(monthly_act), rng)
     return overview, monthly
 
 

@@ -79,18 +79,28 @@ MONTHLY_COLUMNS = (
 )
 
 
-def activity_metrics(activity: DataFrame, keys: Sequence[str] = (), k: float = FENCE_K) -> DataFrame:
+def activity_metrics(
+    activity: DataFrame, keys: Sequence[str] = (), k: float = FENCE_K, window_flag: str | None = None
+) -> DataFrame:
     """Per key and label: volume, active users, shares, average and fence.
 
     ``activity`` holds ``*keys, tier, account_id, publication_count`` with one
-    row per account that has facts.
+    row per account. Rows with a count of 0 are not activity: they add to no
+    metric, and a label whose rows are all 0 gets null metrics. With
+    ``window_flag``, the output also carries ``on_window``: whether any of the
+    label's rows has ``window_flag > 0``, so the monthly report learns its row
+    window from the same aggregate (one pass over the activity).
     """
-    pc = F.col("publication_count")
-    per = activity.groupBy(*keys, "tier").agg(
+    pc = F.when(F.col("publication_count") > 0, F.col("publication_count"))
+    aggs = [
         F.sum(pc).cast("long").alias("total_publications_in_range"),
-        F.count(F.lit(1)).alias("active_users_in_range"),
+        F.count(pc).alias("_active"),
         F.percentile(pc.cast("double"), [0.25, 0.75]).alias("_q"),
-    )
+    ]
+    if window_flag is not None:
+        aggs.append((F.max(window_flag) > 0).alias("on_window"))
+    per = activity.groupBy(*keys, "tier").agg(*aggs)
+    per = per.withColumn("active_users_in_range", F.when(F.col("_active") > 0, F.col("_active"))).drop("_active")
     per = with_share(per, "total_publications_in_range", "perc_of_total_publications", keys)
     per = with_share(per, "active_users_in_range", "perc_active_user_base", keys)
     q1, q3 = F.col("_q")[0], F.col("_q")[1]
@@ -130,44 +140,42 @@ def overview_report(
     return out.orderBy(F.lower("tier"), "tier")
 
 
-def monthly_frame(
-    members: DataFrame, activity: DataFrame, spine_keys: DataFrame, rng: DateRange
-) -> DataFrame:
+def monthly_frame(members: DataFrame, metrics: DataFrame, rng: DateRange) -> DataFrame:
     """Monthly rows for every label before the tier filter.
 
     Rows are the (yr, mth, label) keys with a fact in the row window, or a
-    sign-up or loss in range that month. ``activity`` is the monthly per-account
-    activity in the requested range.
+    sign-up or loss in range that month. ``metrics`` is
+    :func:`activity_metrics` over ``yr, mth`` with the ``on_window`` flag; its
+    shares already count every label with activity that month. Both inputs
+    have one row per key, so the full outer join is between small summaries.
     """
     keys = ["yr", "mth", "tier"]
-    life = monthly_lifecycle(members, rng).select(*keys, "total_users_new_in_range", "total_users_lost_in_range")
-    zero = F.lit(0).cast("long")
-    spine = spine_keys.select(*keys, zero.alias("total_users_new_in_range"), zero.alias("total_users_lost_in_range"))
-    rows = (
-        life.unionByName(spine)
-        .groupBy(*keys)
-        .agg(
-            F.sum("total_users_new_in_range").cast("long").alias("total_users_new_in_range"),
-            F.sum("total_users_lost_in_range").cast("long").alias("total_users_lost_in_range"),
-        )
-        .withColumn("total_net_new_in_range", F.col("total_users_new_in_range") - F.col("total_users_lost_in_range"))
+    life = monthly_lifecycle(members, rng).select(
+        *keys, "total_users_new_in_range", "total_users_lost_in_range", F.lit(True).alias("_life")
     )
-    per = activity_metrics(activity, ["yr", "mth"])
-    return rows.join(per, keys, "left").select(*MONTHLY_COLUMNS)
+    out = life.join(metrics, keys, "full_outer").where(
+        F.col("_life").isNotNull() | F.coalesce(F.col("on_window"), F.lit(False))
+    )
+    new = F.coalesce(F.col("total_users_new_in_range"), F.lit(0)).cast("long")
+    lost = F.coalesce(F.col("total_users_lost_in_range"), F.lit(0)).cast("long")
+    out = out.withColumn("total_users_new_in_range", new).withColumn("total_users_lost_in_range", lost)
+    out = out.withColumn("total_net_new_in_range", F.col("total_users_new_in_range") - F.col("total_users_lost_in_range"))
+    return out.select(*MONTHLY_COLUMNS)
 
 
-def monthly_activity_with_spine(tables: Tables, rng: DateRange, window: DateRange) -> tuple[DataFrame, DataFrame]:
-    """Monthly per-account activity in ``rng`` and the row-window keys, from one scan.
+def monthly_activity(tables: Tables, rng: DateRange, window: DateRange) -> DataFrame:
+    """Monthly per-account fact counts in the range and in the row window, from one scan.
 
-    Both come from a single pass over publications that counts each group's
-    facts in the range and in the window side by side.
+    ``yr, mth, tier, account_id, publication_count, in_window``: one pass over
+    publications counts each group's facts in both ranges side by side, and
+    every monthly metric and the row window are then read off this one frame.
     """
-    both = account_tier_activity(tables, {"publication_count": rng, "in_window": window}, month_buckets())
-    activity = both.where(F.col("publication_count") > 0).select(
-        "yr", "mth", "tier", "account_id", "publication_count"
-    )
-    spine_keys = both.where(F.col("in_window") > 0).select("yr", "mth", "tier").distinct()
-    return activity, spine_keys
+    return account_tier_activity(tables, {"publication_count": rng, "in_window": window}, month_buckets())
+
+
+def monthly_activity_metrics(activity: DataFrame) -> DataFrame:
+    """:func:`activity_metrics` per month and label, with the row-window flag."""
+    return activity_metrics(activity, ["yr", "mth"], window_flag="in_window")
 
 
 def monthly_metrics(tables: Tables, start=DEFAULT_START, end=DEFAULT_END, spine=DEFAULT_SPINE) -> DataFrame:
@@ -175,8 +183,8 @@ def monthly_metrics(tables: Tables, start=DEFAULT_START, end=DEFAULT_END, spine=
     rng = DateRange.of(start, end)
     window = rng if spine is None else DateRange.of(*spine)
     members = tier_membership(tables)
-    activity, spine_keys = monthly_activity_with_spine(tables, rng, window)
-    return monthly_frame(members, activity, spine_keys, rng)
+    metrics = monthly_activity_metrics(monthly_activity(tables, rng, window))
+    return monthly_frame(members, metrics, rng)
 
 
 def monthly_report(
