@@ -5,6 +5,13 @@ from pyspark.sql import functions as F
 
 from tierlens.functions.time import DateRange
 from tierlens.operators.activity import daily_tier_counts
+from tierlens.operators.lifecycle import (
+    MONTHLY_CATEGORIES,
+    category_pivot,
+    monthly_lifecycle,
+    monthly_tagged_events,
+    tier_membership,
+)
 from tierlens.plans.reports import monthly_report, overview_metrics, overview_report
 from tierlens.sources.tables import Tables, load_tables
 
@@ -92,3 +99,22 @@ def test_publications_are_aggregated_per_group_before_the_joins(tables):
     first_join = min(plan.find("Join"), plan.find("BroadcastHashJoin") if "BroadcastHashJoin" in plan else len(plan))
     assert "partial_count" in plan
     assert plan.rfind("partial_count") > first_join
+
+
+@pytest.mark.parametrize("build", [overview_report, monthly_report])
+def test_each_base_table_is_scanned_once_per_role(tables, build):
+    plan = _plan(build(tables))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert sum("publications.parquet" in line for line in scans) == 1
+    assert sum("publication_groups.parquet" in line for line in scans) == 1
+    # members, and the contract keys of the activity joins
+    assert sum("accounts.parquet" in line for line in scans) == 2
+
+
+def test_one_pass_monthly_lifecycle_equals_the_tagged_pivot(tables):
+    rng = DateRange.of(START, END)
+    members = tier_membership(tables)
+    wide = category_pivot(monthly_tagged_events(members, rng), ["yr", "mth", "tier"], MONTHLY_CATEGORIES)
+    want = sorted(tuple(r) for r in wide.collect())
+    got = sorted(tuple(r)[:5] for r in monthly_lifecycle(members, rng).collect())
+    assert want and got == want

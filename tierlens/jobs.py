@@ -98,7 +98,11 @@ def lifecycle_union_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_pivot_job(spark: SparkSession, root: str) -> DataFrame:
-    return lifecycle.monthly_lifecycle(lifecycle.tier_membership(_tables(spark, root)), RANGE)
+    """Tagged monthly sign-up and loss rows pivoted to one zero-filled row per month and label."""
+    tagged = lifecycle.monthly_tagged_events(lifecycle.tier_membership(_tables(spark, root)), RANGE)
+    wide = lifecycle.category_pivot(tagged, ["yr", "mth", "tier"], lifecycle.MONTHLY_CATEGORIES)
+    new, lost = F.col("total_users_new_in_range"), F.col("total_users_lost_in_range")
+    return wide.withColumn("total_net_new_in_range", new - lost)
 
 
 # -- activity ----------------------------------------------------------------------

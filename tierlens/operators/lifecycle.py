@@ -118,17 +118,36 @@ def category_pivot(tagged: DataFrame, keys: Sequence[str], categories: Sequence[
     )
 
 
+def monthly_tagged_events(members: DataFrame, rng: DateRange) -> DataFrame:
+    """Monthly sign-up and loss counts as tagged long rows: ``yr, mth, tier, n, category``."""
+    new = monthly_new_users(members, rng).withColumn("category", F.lit("new"))
+    return new.unionByName(monthly_lost_users(members, rng).withColumn("category", F.lit("lost")))
+
+
+MONTHLY_CATEGORIES = (("new", "total_users_new_in_range"), ("lost", "total_users_lost_in_range"))
+
+
 def monthly_lifecycle(members: DataFrame, rng: DateRange) -> DataFrame:
-    """Monthly sign-ups and losses as zero-filled columns, with their net."""
+    """Monthly sign-ups and losses in range as zero-filled columns, with their net.
+
+    One pass over the members: each member contributes its creation and its
+    deletion as two tagged events, and one aggregate counts both tags per
+    month and label. Only members created or deleted in range are read.
+    """
+    created, deleted = F.col("created_at"), F.col("deleted_at")
+    events = F.array(
+        F.struct(created.alias("at"), F.lit("new").alias("category")),
+        F.struct(deleted.alias("at"), F.lit("lost").alias("category")),
+    )
+    at, category = F.col("at"), F.col("category")
     tagged = (
-        monthly_new_users(members, rng)
-        .withColumn("category", F.lit("new"))
-        .unionByName(monthly_lost_users(members, rng).withColumn("category", F.lit("lost")))
+        members.where(rng.contains(created) | rng.contains(deleted))
+        .select("tier", F.inline(events))
+        .where(rng.contains(at))
     )
-    wide = category_pivot(
-        tagged,
-        ["yr", "mth", "tier"],
-        [("new", "total_users_new_in_range"), ("lost", "total_users_lost_in_range")],
+    wide = tagged.groupBy(F.year(at).cast("int").alias("yr"), F.month(at).cast("int").alias("mth"), "tier").agg(
+        F.count_if(category == F.lit("new")).alias("total_users_new_in_range"),
+        F.count_if(category == F.lit("lost")).alias("total_users_lost_in_range"),
     )
     return wide.withColumn(
         "total_net_new_in_range", F.col("total_users_new_in_range") - F.col("total_users_lost_in_range")
