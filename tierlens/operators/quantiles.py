@@ -88,14 +88,14 @@ def approx_global_quartiles(daily: DataFrame, value: str = "publication_count",
 def iqr_outlier_filter(daily: DataFrame, value: str = "publication_count", k: float = FENCE_K) -> DataFrame:
     """Rows whose ``value`` lies within the fences of all rows pooled, bounds kept.
 
-    The fences are one global aggregate, evaluated once as scalar subqueries
-    and applied as constants: no join and no single-partition window.
+    The fences are one global aggregate, evaluated in one job (a single row
+    comes back) and applied as constants: no join and no single-partition
+    window.
     """
-    fences = global_quartiles(daily, value, k)
-    lo = fences.select("lower_fence").scalar()
-    hi = fences.select("upper_fence").scalar()
+    fences = global_quartiles(daily, value, k).select("lower_fence", "upper_fence").first()
+    lo, hi = (None, None) if fences is None else (fences["lower_fence"], fences["upper_fence"])
     v = F.col(value)
-    return daily.where((v >= lo) & (v <= hi))
+    return daily.where((v >= F.lit(lo)) & (v <= F.lit(hi)))
 
 
 def iqr_outlier_filter_by(daily: DataFrame, by: Sequence[str], value: str = "publication_count", k: float = FENCE_K):

@@ -25,6 +25,7 @@ from tierlens.operators.forecast import (
 from tierlens.operators.quantiles import iqr_outlier_filter, iqr_outlier_filter_by
 from tierlens.operators.series import aligned_series, forecast_tier_subset, series_tail
 from tierlens.plans.reports import DEFAULT_END, DEFAULT_START
+from tierlens.session import shared_root
 from tierlens.sources.tables import Tables
 from tierlens.functions.rounding import round_half_even
 
@@ -32,8 +33,15 @@ from pyspark.sql import functions as F
 
 
 def cleaned_daily_counts(tables: Tables, start=DEFAULT_START, end=DEFAULT_END, by_tier: bool = False) -> DataFrame:
-    """Daily per-code counts with outliers removed (pooled fences, or per code)."""
-    daily = daily_tier_counts(tables, DateRange.of(start, end))
+    """Daily per-code counts with outliers removed (pooled fences, or per code).
+
+    The daily counts (at most one row per day and code) are checkpointed to
+    the shared checkpoint folder as soon as they are built, so the fences, the
+    alignment, the fits and the index metadata all read that small table and
+    publications are scanned once per pipeline.
+    """
+    shared_root(tables.publications.sparkSession)
+    daily = daily_tier_counts(tables, DateRange.of(start, end)).checkpoint(eager=True)
     if by_tier:
         return iqr_outlier_filter_by(daily, ["tier"])
     return iqr_outlier_filter(daily)
