@@ -248,35 +248,40 @@ class RangeSet:
 def overview_sweep(tables: Tables, ranges: RangeSet, tier: str | None = "all") -> DataFrame:
     """The overview for several non-overlapping ranges in one job.
 
-    Each event is assigned to the range that holds it, so publications are
-    scanned once. Range-independent counts (total, live, lost) are computed
-    once per label and fanned out to the ranges.
+    Each publication is assigned to the range that holds it, so publications
+    are scanned once. Members are read once too: one aggregate per label
+    counts the range-independent totals and, for each range, the sign-ups and
+    losses in it (two conditional counts per range, and the ranges are a
+    small parameter), which are then unpacked to one row per range and label.
     """
     ts = F.col("first_online_at")
     members = tier_membership(tables)
     created, deleted = F.col("created_at"), F.col("deleted_at")
-    totals = members.groupBy("tier").agg(
+    per_range = []
+    for i, r in enumerate(ranges.ranges):
+        per_range += [
+            F.count_if(r.contains(created)).alias(f"_new_{i}"),
+            F.count_if(r.contains(deleted)).alias(f"_lost_{i}"),
+        ]
+    per_tier = members.groupBy("tier").agg(
         F.count(F.lit(1)).alias("historic_total_users"),
         F.count_if(deleted.isNull()).alias("current_total_live_users"),
         F.count_if(deleted.isNotNull()).alias("historic_total_lost_users"),
+        *per_range,
     )
-    grid = totals.withColumn("range_start", F.explode(ranges.starts()))
-    new = (
-        members.where(ranges.contains(created))
-        .groupBy(ranges.start_of(created).alias("range_start"), "tier")
-        .agg(F.count(F.lit(1)).alias("total_users_new_in_range"))
-    )
-    lost = (
-        members.where(ranges.contains(deleted))
-        .groupBy(ranges.start_of(deleted).alias("range_start"), "tier")
-        .agg(F.count(F.lit(1)).alias("total_users_lost_in_range"))
-    )
-    life = (
-        grid.join(new, ["range_start", "tier"], "left")
-        .join(lost, ["range_start", "tier"], "left")
-        .fillna(0, ["total_users_new_in_range", "total_users_lost_in_range"])
-        .withColumn("total_net_new_in_range", F.col("total_users_new_in_range") - F.col("total_users_lost_in_range"))
+    unpacked = F.array(
+        *[
+            F.struct(
+                F.lit(r.start).alias("range_start"),
+                F.col(f"_new_{i}").alias("total_users_new_in_range"),
+                F.col(f"_lost_{i}").alias("total_users_lost_in_range"),
+            )
+            for i, r in enumerate(ranges.ranges)
+        ]
     )
+    life = per_tier.select(
+        "tier", "historic_total_users", "current_total_live_users", "historic_total_lost_users", F.inline(unpacked)
+    ).withColumn("total_net_new_in_range", F.col("total_users_new_in_range") - F.col("total_users_lost_in_range"))
     activity = account_tier_activity(
         tables, {"publication_count": ranges}, (("range_start", ranges.start_of(ts)),)
     )
