@@ -6,7 +6,7 @@ by repeated contract rows; these audits make both visible.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlens.functions.tiers import FORECAST_CODES, REPORT_TIERS, tier_code, tier_label
@@ -25,55 +25,68 @@ CHECKS = (
 )
 
 
+def _check_rows(values: dict) -> Column:
+    """``check, table_name, rows`` structs for the named checks, in report order."""
+    return F.array(
+        *[
+            F.struct(
+                F.lit(check).alias("check"),
+                F.lit(table).alias("table_name"),
+                F.coalesce(values[check], F.lit(0)).cast("long").alias("rows"),
+            )
+            for check, table in CHECKS
+            if check in values
+        ]
+    )
+
+
 def dangling_key_audit(tables: Tables) -> DataFrame:
     """One row per check: ``check, table_name, rows`` failing it (copies counted).
 
-    Publications are first counted per ``group_id``, so every publication
-    check works on one row per group and the busiest group costs nothing
-    extra.
+    Each table is read once per role. Publications are counted per
+    ``group_id`` first (the busiest group collapses map-side), then one full
+    outer join with the per-group key status gives every publication and
+    group check in a single aggregate. Accounts carry two flags (exists, has
+    a contract) that serve the group checks and the account check; contract
+    rows are checked against account existence in a second aggregate.
     """
-    accounts = tables.accounts.select(F.col("id").alias("account_id"))
-    groups = tables.groups.select(F.col("id").alias("group_id"), "account_id")
+    account_id = F.col("account_id")
+    accounts = tables.accounts.select(F.col("id").alias("account_id"), F.lit(True).alias("_exists"))
     contracts = tables.contracts.select("account_id")
-    contract_accounts = contracts.where(F.col("account_id").isNotNull()).distinct()
-    attributable_accounts = contract_accounts.join(accounts, "account_id", "left_semi")
-
-    per_group = tables.publications.groupBy("group_id").agg(F.count(F.lit(1)).alias("n"))
-    attributable_groups = groups.where(F.col("account_id").isNotNull()).join(
-        attributable_accounts, "account_id", "left_semi"
-    )
+    contract_accounts = contracts.where(account_id.isNotNull()).distinct().withColumn("_has_contract", F.lit(True))
+    flags = accounts.join(contract_accounts, "account_id", "left")
 
-    pub_null = per_group.where(F.col("group_id").isNull()).agg(F.sum("n").alias("rows"))
-    pub_missing = (
-        per_group.where(F.col("group_id").isNotNull())
-        .join(groups.select("group_id"), "group_id", "left_anti")
-        .agg(F.sum("n").alias("rows"))
-    )
-    grp_null = groups.where(F.col("account_id").isNull()).agg(F.count(F.lit(1)).alias("rows"))
-    grp_missing = (
-        groups.where(F.col("account_id").isNotNull())
-        .join(accounts, "account_id", "left_anti")
-        .agg(F.count(F.lit(1)).alias("rows"))
+    status = (
+        tables.groups.select(F.col("id").alias("group_id"), "account_id")
+        .join(flags, "account_id", "left")
+        .select(
+            "group_id",
+            account_id.isNull().alias("_account_null"),
+            F.coalesce(F.col("_exists"), F.lit(False)).alias("_account_exists"),
+            F.coalesce(F.col("_has_contract"), F.lit(False)).alias("_attributable"),
+            F.lit(True).alias("_group"),
+        )
     )
-    con_null = contracts.where(F.col("account_id").isNull()).agg(F.count(F.lit(1)).alias("rows"))
-    con_missing = (
-        contracts.where(F.col("account_id").isNotNull())
-        .join(accounts, "account_id", "left_anti")
-        .agg(F.count(F.lit(1)).alias("rows"))
+    per_group = tables.publications.groupBy("group_id").agg(F.count(F.lit(1)).alias("_n"))
+    joined = per_group.join(status, "group_id", "full_outer")
+    n, is_group, gid = F.col("_n"), F.col("_group").isNotNull(), F.col("group_id")
+    pubs_and_groups = joined.agg(
+        F.sum(F.when(gid.isNull(), n)).alias("publication_group_null"),
+        F.sum(F.when(gid.isNotNull() & ~is_group, n)).alias("publication_group_missing"),
+        F.count_if(is_group & F.col("_account_null")).alias("group_account_null"),
+        F.count_if(is_group & ~F.col("_account_null") & ~F.col("_account_exists")).alias("group_account_missing"),
+        F.sum(F.when(~F.coalesce(F.col("_attributable"), F.lit(False)), n)).alias("publication_unattributed"),
     )
-    acc_without = accounts.join(contract_accounts, "account_id", "left_anti").agg(F.count(F.lit(1)).alias("rows"))
-    unattributed = per_group.join(attributable_groups.select("group_id"), "group_id", "left_anti").agg(
-        F.sum("n").alias("rows")
+    account_rows = flags.agg(F.count_if(F.col("_has_contract").isNull()).alias("account_without_contract"))
+    contract_rows = contracts.join(accounts, "account_id", "left").agg(
+        F.count_if(account_id.isNull()).alias("contract_account_null"),
+        F.count_if(account_id.isNotNull() & F.col("_exists").isNull()).alias("contract_account_missing"),
     )
-    parts = [pub_null, pub_missing, grp_null, grp_missing, con_null, con_missing, acc_without, unattributed]
+    parts = [pubs_and_groups, contract_rows, account_rows]
     out = None
-    for (check, table), part in zip(CHECKS, parts):
-        row = part.select(
-            F.lit(check).alias("check"),
-            F.lit(table).alias("table_name"),
-            F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
-        )
-        out = row if out is None else out.unionByName(row)
+    for part in parts:
+        rows = part.select(F.inline(_check_rows({c: F.col(c) for c in part.columns})))
+        out = rows if out is None else out.unionByName(rows)
     return out
 
 
