@@ -118,3 +118,14 @@ def test_one_pass_monthly_lifecycle_equals_the_tagged_pivot(tables):
     want = sorted(tuple(r) for r in wide.collect())
     got = sorted(tuple(r)[:5] for r in monthly_lifecycle(members, rng).collect())
     assert want and got == want
+
+
+def test_group_fits_keep_their_own_uncoalesced_partitioning(tables):
+    from tierlens.operators.forecast import daily_group_series, fit_models
+
+    series = daily_group_series(tables.publications, tables.groups, DateRange.of(START, END))
+    plan = fit_models(series, ["group_id"])._jdf.queryExecution().executedPlan().toString()
+    below_fit = plan.split("FlatMapGroupsInPandas", 1)[1]
+    first_exchange = below_fit[below_fit.index("Exchange") :].splitlines()[0]
+    assert "rangepartitioning(group_id" in first_exchange
+    assert "REPARTITION_BY_NUM" in first_exchange
