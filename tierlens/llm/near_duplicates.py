@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from tierlens.llm.components import connected_components
 from tierlens.llm.signature_tree import spanning_links
 from tierlens.llm.tables import partitions, text_slices, written
-from tierlens.llm.wordhash import shingle_sets
+from tierlens.llm.wordhash import mix, shingle_sets
 
 SHINGLE_WORDS = 5
 PERCENT = 75
@@ -52,8 +52,8 @@ def _set_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.binary())], names=["doc_id", "n_shingles", "set_key"])
 
 
-def _by_range(ids: np.ndarray, sets: list[np.ndarray], ranges: int, narrow: bool) -> Iterator[pa.RecordBatch]:
-    """Shingles of many sets, one row per hash range: values, set numbers and ids as bytes."""
+def _by_range(docs: np.ndarray, sets: list[np.ndarray], ranges: int, narrow: bool) -> Iterator[pa.RecordBatch]:
+    """Shingles of many sets, one row per hash range: values, set numbers and document columns as bytes."""
     if not sets or not sum(map(len, sets)):
         return
     values = np.concatenate(sets)
@@ -64,13 +64,14 @@ def _by_range(ids: np.ndarray, sets: list[np.ndarray], ranges: int, narrow: bool
     rows = []
     for r in np.flatnonzero(np.diff(at)):
         own = order[at[r] : at[r + 1]]
-        docs, local = np.unique(owner[own], return_inverse=True)
+        used, local = np.unique(owner[own], return_inverse=True)
         packed = (values[own] & _LOW).astype(np.uint32) if narrow else values[own]
-        rows.append((int(r), packed.tobytes(), local.astype(np.uint16).tobytes(), ids[docs].astype(np.int64).tobytes()))
-    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))], names=["range", "shingles", "owners", "ids"])
+        rows.append((int(r), packed.tobytes(), local.astype(np.uint16).tobytes(), docs[used].astype(np.int64).tobytes()))
+    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))], names=["range", "shingles", "owners", "docs"])
 
 
-PACKED = "range int, shingles binary, owners binary, ids binary"
+PACKED = "range int, shingles binary, owners binary, docs binary"
+ENTRY = np.dtype([("doc_id", "i8"), ("size", "i8"), ("count", "i8"), ("shingle", "u8")])
 
 
 def _pack_halves(ranges: int):
@@ -87,17 +88,18 @@ def _pack_sets(ranges: int):
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "shingles"):
             sets = [np.frombuffer(s, dtype=np.uint64) for s in part.column("shingles").to_pylist()]
-            yield from _by_range(part.column("doc_id").to_numpy(), sets, ranges, narrow=False)
+            docs = np.stack((part.column("doc_id").to_numpy(), [len(s) for s in sets]), axis=1)
+            yield from _by_range(docs, sets, ranges, narrow=False)
 
     return pack
 
 
-def _shared(table: pa.Table, dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document, shingle and count of every shingle that several documents of a range hold."""
+def _shared(table: pa.Table, dtype, columns: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document columns, shingle and count of every shingle that several documents of a range hold."""
     values, docs = [], []
-    for s, o, i in zip(*(table.column(c).to_pylist() for c in ("shingles", "owners", "ids"))):
+    for s, o, i in zip(*(table.column(c).to_pylist() for c in ("shingles", "owners", "docs"))):
         values.append(np.frombuffer(s, dtype=dtype))
-        docs.append(np.frombuffer(i, dtype=np.int64)[np.frombuffer(o, dtype=np.uint16)])
+        docs.append(np.frombuffer(i, dtype=np.int64).reshape(-1, columns)[np.frombuffer(o, dtype=np.uint16)])
     values, docs = np.concatenate(values), np.concatenate(docs)
     order = np.argsort(values)
     values, docs = values[order], docs[order]
@@ -109,39 +111,42 @@ def _shared(table: pa.Table, dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _count_shared(table: pa.Table) -> pa.Table:
-    docs, _, _ = _shared(table, np.uint32)
+    docs, _, _ = _shared(table, np.uint32, 1)
     ids, n = np.unique(docs, return_counts=True)
     return pa.table({"doc_id": pa.array(ids, pa.int64()), "shared": pa.array(n, pa.int64())})
 
 
-def _list_shared(table: pa.Table) -> pa.Table:
-    docs, values, count = _shared(table, np.uint64)
-    order = np.argsort(docs, kind="stable")
-    docs = docs[order]
-    pairs = np.stack((count.astype(np.uint64), values), axis=1)[order]
-    ids, at = np.unique(docs, return_index=True)
-    found = [p.tobytes() for p in np.split(pairs, at[1:])] if len(ids) else []
-    return pa.table({"doc_id": pa.array(ids, pa.int64()), "pairs": pa.array(found, pa.binary())})
+def _list_shared(buckets: int):
+    """Shared shingles as :data:`ENTRY` records, one row per bucket of documents."""
 
+    def listed(table: pa.Table) -> pa.Table:
+        docs, values, count = _shared(table, np.uint64, 2)
+        entries = np.empty(len(docs), dtype=ENTRY)
+        entries["doc_id"], entries["size"], entries["count"], entries["shingle"] = docs[:, 0], docs[:, 1], count, values
+        bucket = (mix(docs[:, 0].astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        order = np.lexsort((docs[:, 0], bucket))
+        own, at = np.unique(bucket[order], return_index=True)
+        found = [e.tobytes() for e in np.split(entries[order], at[1:])] if len(own) else []
+        return pa.table({"bucket": pa.array(own, pa.int32()), "entries": pa.array(found, pa.binary())})
 
-def _rarest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return listed
+
+
+def _rarest(table: pa.Table) -> pa.Table:
     """The shingles by which a set must meet every set it links with, if others hold them."""
-    for batch in batches:
-        ids, values = [], []
-        for doc_id, size, parts in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "n_shingles", "pairs"))):
-            pairs = np.frombuffer(b"".join(parts), dtype=np.uint64).reshape(-1, 2)
-            rare = size - -(-size * PERCENT // 100) + 1 - (size - len(pairs))
-            if rare > 0:
-                chosen = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))[:rare], 1]
-                ids.append(np.full(len(chosen), doc_id, dtype=np.int64))
-                values.append(chosen.view(np.int64))
-        if ids:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(values))], names=["doc_id", "shingle"])
+    entries = np.frombuffer(b"".join(table.column("entries").to_pylist()), dtype=ENTRY)
+    entries = entries[np.lexsort((entries["shingle"], entries["count"], entries["doc_id"]))]
+    _, first, held = np.unique(entries["doc_id"], return_index=True, return_counts=True)
+    size = entries["size"][first]
+    # a set's shingles that no other set holds are its rarest
+    rare = size - -(-size * PERCENT // 100) + 1 - (size - held)
+    chosen = entries[np.arange(len(entries)) - np.repeat(first, held) < np.repeat(rare, held)]
+    return pa.table({"doc_id": pa.array(chosen["doc_id"], pa.int64()), "shingle": pa.array(chosen["shingle"].view(np.int64), pa.int64())})
 
 
 def _sets_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for ids, sets in _slices_with_sets(batches):
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], names=["doc_id", "n_shingles", "shingles"])
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], names=["doc_id", "shingles"])
 
 
 def _link_block(table: pa.Table) -> pa.Table:
@@ -156,13 +161,8 @@ def _link_block(table: pa.Table) -> pa.Table:
 def _families(sets: DataFrame) -> DataFrame:
     """``doc_id`` and ``family`` of the sets that share a rare shingle with another."""
     ranges = partitions(sets.sparkSession)
-    shared = sets.select("doc_id", "shingles").mapInArrow(_pack_sets(ranges), PACKED).groupBy("range").applyInArrow(_list_shared, "doc_id long, pairs binary")
-    rare = (
-        shared.groupBy("doc_id").agg(F.collect_list("pairs").alias("pairs"))
-        .join(sets.select("doc_id", "n_shingles"), "doc_id")
-        .select("doc_id", "n_shingles", "pairs")
-        .mapInArrow(_rarest, "doc_id long, shingle long")
-    )
+    shared = sets.select("doc_id", "shingles").mapInArrow(_pack_sets(ranges), PACKED).groupBy("range").applyInArrow(_list_shared(ranges), "bucket int, entries binary")
+    rare = shared.groupBy("bucket").applyInArrow(_rarest, "doc_id long, shingle long")
     rare = written(rare, "rare-shingles")
     hubs = rare.groupBy("shingle").agg(F.min("doc_id").alias("hub"))
     stars = rare.join(hubs, "shingle").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
@@ -202,14 +202,14 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     ranges = partitions(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     members = written(texts.mapInArrow(_set_keys, "doc_id long, n_shingles long, set_key binary"), "shingle-set-keys")
-    distinct = members.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+    distinct = members.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
 
     shared = texts.mapInArrow(_pack_halves(ranges), PACKED).groupBy("range").applyInArrow(_count_shared, "doc_id long, shared long")
     alive = shared.groupBy("doc_id").agg(F.sum("shared").alias("shared"))
     # a copy inside one batch was sent once, under any of the copies' ids
     alive = alive.join(members, "doc_id").where("4 * shared >= n_shingles").select("set_key").distinct()
     alive = alive.join(distinct, "set_key").select("doc_id")
-    sets = written(texts.join(alive, "doc_id").select("doc_id", "text").mapInArrow(_sets_of, "doc_id long, n_shingles long, shingles binary"), "shingle-sets")
+    sets = written(texts.join(alive, "doc_id").select("doc_id", "text").mapInArrow(_sets_of, "doc_id long, shingles binary"), "shingle-sets")
 
     blocks = _blocks(_families(sets))
     links = blocks.join(sets.select("doc_id", "shingles"), "doc_id").groupBy("block").applyInArrow(_link_block, "a long, b long")
