@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlens.llm.tables import text_slices, written
-from tierlens.llm.wordhash import utf8_buffer, word_hashes
+from tierlens.llm.wordhash import mix, utf8_buffer, word_hashes
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 OPEN_SEQUENCES = 8192
 PIECES_PER_TASK = 16384
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 2_000_000
+WORDS_AT_ONCE = 1000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
@@ -33,47 +35,74 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids b
 class WordTokenizer:
     """Token ids of whole texts, encoding every distinct word once.
 
-    For tokenizers whose merges never cross white space, so that a text's ids
-    are its words' ids in order. The cache starts anew once it is full.
+    For tokenizers that ignore case and never merge across white space or
+    between an ASCII letter and an ASCII mark, so that a text's ids are its
+    words' ids in order. The known words are kept as sorted arrays, about 40
+    bytes each, and start anew once there are ``CACHED_WORDS``.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.special]
         self._clear()
 
     def _clear(self) -> None:
-        self.slots: dict[int, int] = {}
+        self.words, self.slots = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
         self.ids, self.at = np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
 
+    def _encode_words(self, words: list[str]) -> list[np.ndarray]:
+        """Ids of each word. Words are joined by a special token, since one long text encodes fastest."""
+        if self.special:
+            between = self.tokenizer.token_to_id(self.special[0])
+            joined = self.tokenizer.encode_batch_fast([self.special[0].join(words)], add_special_tokens=False)[0]
+            ids = np.array(joined.ids, dtype=np.uint32)
+            cuts = np.flatnonzero(ids == between)
+            if len(cuts) == len(words) - 1:
+                return np.split(ids, cuts)[:1] + [part[1:] for part in np.split(ids, cuts)[1:]]
+        return [np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        found = [ids for i in range(0, len(words), WORDS_AT_ONCE) for ids in self._encode_words(words[i : i + WORDS_AT_ONCE])]
+        into = np.searchsorted(self.words, hashes)
+        self.slots = np.insert(self.slots, into, np.arange(len(self.slots), len(self.slots) + len(hashes)))
+        self.words = np.insert(self.words, into, hashes)
+        self.ids = np.concatenate((self.ids, *found))
+        self.at = np.concatenate((self.at, self.at[-1] + np.cumsum([len(f) for f in found])))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token ids, and the ``len(texts) + 1`` offsets of the texts in them."""
         data, offsets = utf8_buffer(texts)
-        words, start, end, at = word_hashes(data, offsets)
+        raw = data.tobytes()
+        # special tokens hold marks, so texts that spell one out are cut at white space only
+        plain = not any(s.encode() in raw for s in self.special)
+        words, start, end, at = word_hashes(data, offsets, lower=plain, split_marks=plain)
+        if not plain:
+            words = mix(words + np.uint64(1))  # such words are kept apart from the cut ones
         distinct, first, which = np.unique(words, return_index=True, return_inverse=True)
-        if len(self.slots) > CACHED_WORDS:
+        if len(self.words) > CACHED_WORDS:
             self._clear()
-        known = np.fromiter((self.slots.get(w, -1) for w in distinct.tolist()), np.int64, len(distinct))
-        new = np.flatnonzero(known < 0)
+        place = np.minimum(np.searchsorted(self.words, distinct), max(len(self.words) - 1, 0))
+        new = np.flatnonzero(self.words[place] != distinct) if len(self.words) else np.arange(len(distinct))
         if len(new):
-            raw = data.tobytes()
-            found = self.tokenizer.encode_batch([raw[start[i] : end[i]].decode() for i in first[new]], add_special_tokens=False)
-            ids = [e.ids for e in found]
-            known[new] = np.arange(len(self.slots), len(self.slots) + len(new))
-            self.slots.update(zip(distinct[new].tolist(), known[new].tolist()))
-            self.ids = np.concatenate((self.ids, np.fromiter((t for e in ids for t in e), np.uint32)))
-            self.at = np.concatenate((self.at, self.at[-1] + np.cumsum([len(e) for e in ids])))
-        slot = known[which]
+            self._learn(distinct[new], [raw[start[i] : end[i]].decode() for i in first[new]])
+        slot = self.slots[np.searchsorted(self.words, distinct)][which]
         size = self.at[slot + 1] - self.at[slot]
         total = np.concatenate(([0], np.cumsum(size)))
         gather = np.repeat(self.at[slot] - total[:-1], size) + np.arange(total[-1])
         return self.ids[gather], total[at]
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per Python worker, so later tasks start with the words of earlier ones."""
+    return WordTokenizer(path)
+
+
 def _pieces(path: str, tokens: int, end_id: int, with_ids: bool):
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(path)
+        tokenizer = _tokenizer(path)
         for part in text_slices(batches):
             ids, at = tokenizer.encode(part.column("text"))
             rows = []

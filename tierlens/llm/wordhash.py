@@ -23,6 +23,10 @@ _BYTE_LOWER = _BYTE.copy()
 _BYTE_LOWER[65:91] = _BYTE[97:123]
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
+# For splitting words at punctuation: ASCII letters and digits, then ASCII marks but the apostrophe.
+_PLAIN, _MARK = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
+_PLAIN[[b for b in range(128) if chr(b).isalnum()]] = True
+_MARK[[b for b in range(33, 127) if not chr(b).isalnum() and chr(b) != "'"]] = True
 _BASE = 0x9E3779B97F4A7C15 | 5
 _BACK = pow(_BASE, -1, 2**64)
 _STEP = _rng.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -58,7 +62,7 @@ def utf8_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def _starts_and_ends(data: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _starts_and_ends(data: np.ndarray, text_starts: np.ndarray, split_marks: bool) -> tuple[np.ndarray, np.ndarray]:
     """Byte positions where words start and end (exclusive)."""
     gap = _SPACE[data]
     first = ~gap
@@ -69,19 +73,25 @@ def _starts_and_ends(data: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndar
     last[:-1] &= gap[1:]
     before = cut[cut > 0] - 1
     last[before] = ~gap[before]
+    if split_marks:
+        plain, mark = _PLAIN[data], _MARK[data]
+        turn = (plain[:-1] & mark[1:]) | (mark[:-1] & plain[1:])
+        first[1:] |= turn
+        last[:-1] |= turn
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False, split_marks: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash, start and end of every word, and the ``len(texts) + 1`` word offsets of the texts.
 
-    ``lower`` reads the letters A-Z as a-z. Work is done in blocks of about
+    ``lower`` reads the letters A-Z as a-z. ``split_marks`` also cuts words where
+    an ASCII letter or digit meets an ASCII mark other than the apostrophe. Work is done in blocks of about
     1 MiB, so memory stays near 20 bytes for each byte of text.
     """
     if len(data) == 0:
         none = np.zeros(0, dtype=np.int64)
         return none.astype(np.uint64), none, none, np.zeros(len(offsets), dtype=np.int64)
-    start, end = _starts_and_ends(data, offsets[:-1])
+    start, end = _starts_and_ends(data, offsets[:-1], split_marks)
     table = _BYTE_LOWER if lower else _BYTE
     out = np.empty(len(start), dtype=np.uint64)
     i = 0
