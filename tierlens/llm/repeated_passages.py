@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlens.llm.tables import partitions, text_slices
-from tierlens.llm.wordhash import utf8_buffer, windows, word_hashes
+from tierlens.llm.wordhash import mix, utf8_buffer, windows, word_hashes
 
 WINDOW_WORDS = 50
 PERIOD = 31
@@ -33,7 +33,7 @@ COVER = (1, 5, 11, 24, 25, 27)  # every difference modulo 31 occurs between two
 ANCHOR_WORDS = WINDOW_WORDS - PERIOD + 1
 
 PACKED = "range int, hashes binary, owners binary, places binary, ids binary"
-FOUND = "doc_id long, places binary"
+ENTRY = np.dtype([("doc_id", "i8"), ("place", "u4")])
 _ON_COVER = np.isin(np.arange(PERIOD), COVER)
 
 
@@ -77,8 +77,8 @@ def _anchors(ranges: int):
     return pack
 
 
-def _places_of(parts: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(parts), dtype=np.uint32).astype(np.int64)
+def _places_of(raw: bytes) -> np.ndarray:
+    return np.frombuffer(raw, dtype=np.uint32).astype(np.int64)
 
 
 def _near_anchors(ranges: int):
@@ -99,8 +99,11 @@ def _near_anchors(ranges: int):
     return pack
 
 
-def _matches(dtype, later_only: bool):
-    """Places whose hash several documents hold; with ``later_only``, not in the smallest of them."""
+def _matches(dtype, later_only: bool, buckets: int):
+    """Places whose hash several documents hold; with ``later_only``, not in the smallest of them.
+
+    They come as :data:`ENTRY` records, one row per bucket of documents.
+    """
 
     def match(table: pa.Table) -> pa.Table:
         hashes, docs = [], []
@@ -116,15 +119,26 @@ def _matches(dtype, later_only: bool):
         least = np.repeat(np.minimum.reduceat(docs, start), size)
         hit = docs > least if later_only else least < np.repeat(np.maximum.reduceat(docs, start), size)
         docs, places = docs[hit], places[hit]
-        order = np.lexsort((places, docs))
-        docs, places = docs[order], places[order]
-        ids, at = np.unique(docs, return_index=True)
-        found = [p.tobytes() for p in np.split(places, at[1:])] if len(ids) else []
-        return pa.table({"doc_id": pa.array(ids, pa.int64()), "places": pa.array(found, pa.binary())})
+        places_of = np.empty(len(docs), dtype=ENTRY)
+        places_of["doc_id"], places_of["place"] = docs, places
+        bucket = (mix(docs.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        order = np.lexsort((docs, bucket))
+        own, at = np.unique(bucket[order], return_index=True)
+        found = [e.tobytes() for e in np.split(places_of[order], at[1:])] if len(own) else []
+        return pa.table({"bucket": pa.array(own, pa.int32()), "entries": pa.array(found, pa.binary())})
 
     return match
 
 
+def _by_document(table: pa.Table) -> pa.Table:
+    """One row per document of a bucket, with its places in order."""
+    entries = np.frombuffer(b"".join(table.column("entries").to_pylist()), dtype=ENTRY)
+    entries = entries[np.lexsort((entries["place"], entries["doc_id"]))]
+    ids, at = np.unique(entries["doc_id"], return_index=True)
+    places = [p.tobytes() for p in np.split(np.ascontiguousarray(entries["place"]), at[1:])] if len(ids) else []
+    return pa.table({"doc_id": pa.array(ids, pa.int64()), "places": pa.array(places, pa.binary())})
+
+
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches):
         rows = []
@@ -155,10 +169,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     ranges = partitions(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    gathered = lambda found: found.groupBy("doc_id").agg(F.collect_list("places").alias("places"))
-    anchors = gathered(texts.mapInArrow(_anchors(ranges), PACKED).groupBy("range").applyInArrow(_matches(np.uint32, later_only=False), FOUND))
-    near = texts.join(anchors, "doc_id").mapInArrow(_near_anchors(ranges), PACKED)
-    repeats = gathered(near.groupBy("range").applyInArrow(_matches(np.uint64, later_only=True), FOUND))
+
+    def places(packed: DataFrame, dtype, later_only: bool) -> DataFrame:
+        found = packed.groupBy("range").applyInArrow(_matches(dtype, later_only, ranges), "bucket int, entries binary")
+        return found.groupBy("bucket").applyInArrow(_by_document, "doc_id long, places binary")
+
+    anchors = places(texts.mapInArrow(_anchors(ranges), PACKED), np.uint32, later_only=False)
+    repeats = places(texts.join(anchors, "doc_id").mapInArrow(_near_anchors(ranges), PACKED), np.uint64, later_only=True)
     return texts.join(repeats, "doc_id", "left").mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_text string")
 
 
