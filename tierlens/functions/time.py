@@ -54,10 +54,6 @@ class DateRange:
             return (ts >= self.lower()) & (ts < self.upper())
         return (ts >= self.lower()) & (ts <= self.upper())
 
-    def in_range_or_null(self, ts: Column | str) -> Column:
-        """``contains`` that is false (not null) for a null timestamp."""
-        return F.coalesce(self.contains(ts), F.lit(False))
-
 
 def day_bucket(ts: Column | str) -> Column:
     """Calendar date of a timestamp."""
@@ -65,12 +61,6 @@ def day_bucket(ts: Column | str) -> Column:
     return F.to_date(ts)
 
 
-def month_bucket(ts: Column | str) -> tuple[Column, Column]:
-    """Year and month of a timestamp as two int columns ``yr`` and ``mth``."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.year(ts).cast("int").alias("yr"), F.month(ts).cast("int").alias("mth")
-
-
 def midnight(day: Column | str) -> Column:
     """A date as the ``timestamp_ntz`` of its first instant."""
     day = F.col(day) if isinstance(day, str) else day

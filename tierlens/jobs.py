@@ -248,11 +248,11 @@ def overview_range_sweep_job(spark: SparkSession, root: str) -> DataFrame:
 
 def report_bundle_job(spark: SparkSession, root: str) -> DataFrame:
     """Both reports for tier ``all`` written as CSV; one row per file written."""
-    return bundle.report_bundle(spark, _tables(spark, root), fresh_dir(spark, "report-bundle"))
+    return bundle.report_bundle(spark, _tables(spark, root), fresh_dir(spark, "report-bundle"), mode="overwrite")
 
 
 def report_bundle_per_tier_job(spark: SparkSession, root: str) -> DataFrame:
-    return bundle.report_bundle_per_tier(spark, _tables(spark, root), fresh_dir(spark, "report-bundle-per-tier"))
+    return bundle.report_bundle_per_tier(spark, _tables(spark, root), fresh_dir(spark, "report-bundle-per-tier"), mode="overwrite")
 
 
 # -- sinks, versions, audits -------------------------------------------------------
@@ -264,7 +264,7 @@ def csv_sink_job(spark: SparkSession, root: str) -> DataFrame:
     """Daily tier counts written as one ordered CSV, then read back with types."""
     path = fresh_dir(spark, "daily-tier-counts-csv")
     daily = act.daily_tier_counts(_tables(spark, root), RANGE)
-    write_csv(daily, path, (F.col("timestamp"), F.col("tier").asc_nulls_last()))
+    write_csv(daily, path, (F.col("timestamp"), F.col("tier").asc_nulls_last()), mode="overwrite")
     return read_csv(spark, path, DAILY_SCHEMA)
 
 
@@ -330,7 +330,7 @@ def fixed_coefficient_forecast_job(spark: SparkSession, root: str) -> DataFrame:
 def forecast_sink_job(spark: SparkSession, root: str) -> DataFrame:
     """Zero-coefficient forecasts written as a Parquet table and read back."""
     path = fresh_dir(spark, "forecast-table")
-    write_parquet(fixed_coefficient_forecast(forecasting.tier_series(_tables(spark, root))), path)
+    write_parquet(fixed_coefficient_forecast(forecasting.tier_series(_tables(spark, root))), path, mode="overwrite")
     return spark.read.parquet(path)
 
 
@@ -365,6 +365,8 @@ def forecast_accuracy_report_job(spark: SparkSession, root: str) -> DataFrame:
 def group_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     """Rounded 30-step forecasts of every publication group's daily series."""
     t = _tables(spark, root)
-    s = daily_group_series(t.publications, t.groups, RANGE)
+    path = fresh_dir(spark, "group-series")
+    write_parquet(daily_group_series(t.publications, t.groups, RANGE), path)
+    s = spark.read.parquet(path)  # publications are scanned once; the fits and their dates read the series
     rows = forecast_rows(fit_models(s, ["group_id"]), s, ["group_id"])
     return rows.withColumn("forecast", F.bround("forecast"))

@@ -7,9 +7,9 @@ vanish. Contracts are never de-duplicated on this path.
 
 Two physical shapes are offered:
 
-* :func:`publication_facts` materialises one row per fact. It needs the
-  row-level joins, so skew on the one very busy group is left to AQE's skew
-  join, which splits the hot partition of the publications side.
+* :func:`publication_facts` materialises one row per fact. Groups meet their
+  contracts first, so publications are shuffled once, by group, and AQE's skew
+  join splits the partition of the one very busy group.
 * :func:`contract_activity` counts facts without materialising them: it first
   aggregates publications per ``(group_id, bucket)``, which collapses the hot
   group map-side, and only then joins groups and contracts. Every aggregate
@@ -55,15 +55,16 @@ def contract_keys(tables: Tables) -> DataFrame:
     return c.join(a, "account_id", "left_semi")
 
 
+def static_contracts(tables: Tables) -> DataFrame:
+    """``group_id, account_id, raw_tier``: every group with each contract row of its account."""
+    groups = tables.groups.where(F.col("account_id").isNotNull()).select(F.col("id").alias("group_id"), "account_id")
+    return groups.join(contract_keys(tables), "account_id", "inner")
+
+
 def publication_facts(tables: Tables, rng: DateRange) -> DataFrame:
     """One row per fact: ``id, group_id, account_id, raw_tier, tier, first_online_at``."""
     pubs = date_range_filter(tables.publications, rng).select("id", "group_id", "first_online_at")
-    groups = tables.groups.select(F.col("id").alias("group_id"), "account_id")
-    facts = (
-        pubs.where(F.col("group_id").isNotNull())
-        .join(groups.where(F.col("account_id").isNotNull()), "group_id", "inner")
-        .join(contract_keys(tables), "account_id", "inner")
-    )
+    facts = pubs.where(F.col("group_id").isNotNull()).join(static_contracts(tables), "group_id", "inner")
     return facts.select(
         "id", "group_id", "account_id", "raw_tier", tier_label("raw_tier").alias("tier"), "first_online_at"
     )
@@ -101,8 +102,7 @@ def contract_activity(
     if named is not None:
         aggs.append(F.count_if(ranges[0][1].contains(ts) & F.col("name").isNotNull()).alias(named))
     per_group = pubs.groupBy("group_id", *[e.alias(b) for b, e in buckets]).agg(*aggs)
-    groups = tables.groups.where(F.col("account_id").isNotNull()).select(F.col("id").alias("group_id"), "account_id")
-    out = per_group.join(groups, "group_id", "inner").join(contract_keys(tables), "account_id", "inner")
+    out = per_group.join(static_contracts(tables), "group_id", "inner")
     cols = bucket_names + ["account_id", "raw_tier"] + [m for m, _ in ranges] + ([named] if named else [])
     return out.select(*cols)
 

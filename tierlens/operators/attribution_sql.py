@@ -95,8 +95,6 @@ DAILY_TIER_COUNTS_SQL = f"""WITH {facts_cte()}
 SELECT CAST(first_online_at AS DATE) AS timestamp, code::INTEGER AS tier, count(*)::BIGINT AS publication_count
 FROM facts GROUP BY ALL"""
 
-APPROX_ACTIVE_USERS_SQL = ACTIVE_USERS_SQL
-APPROX_MONTHLY_ACTIVE_USERS_SQL = MONTHLY_ACTIVE_USERS_SQL
 
 ACCOUNT_CONTRACT_JOIN_SQL = """SELECT a.id, c.tier, a.created_at, a.deleted_at
 FROM accounts a JOIN contracts c ON c.account_id = a.id"""

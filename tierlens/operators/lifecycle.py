@@ -27,7 +27,6 @@ LIFECYCLE_CATEGORIES = (
     ("Total Lost Users In range", "total_users_lost_in_range"),
 )
 
-LIFECYCLE_COLUMNS = tuple(c for _, c in LIFECYCLE_CATEGORIES) + ("total_net_new_in_range",)
 
 
 def live_accounts(accounts: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlens.functions.rounding import round_half_even
@@ -66,9 +66,22 @@ def tier_quartiles(activity: DataFrame, keys: Sequence[str] = (), k: float = FEN
     )
 
 
-def approx_tier_quartiles(activity: DataFrame, keys: Sequence[str] = (), k: float = FENCE_K, accuracy: int = 10000):
-    """Approximate per-label quartiles of per-account counts and their fence."""
-    q = approx_quartiles(activity, "publication_count", [*keys, "tier"], accuracy)
+def nearest_rank_quartiles(df: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
+    """Quartiles that are input values: those whose rank is nearest to 0.25 and 0.75 of the row count.
+
+    Works on how often each distinct value occurs, not on single rows.
+    """
+    often = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    upto = F.sum("_n").over(Window.partitionBy(*keys).orderBy(value))
+    rows = F.sum("_n").over(Window.partitionBy(*keys))
+    ranked = often.select(*keys, value, upto.alias("_upto"), rows.alias("_rows"))
+    at = lambda p: F.min(F.when(F.col("_upto") >= F.greatest(F.lit(1), F.round(F.col("_rows") * p)), F.col(value))).cast("double")
+    return ranked.groupBy(*keys).agg(at(0.25).alias("q1"), at(0.75).alias("q3"))
+
+
+def approx_tier_quartiles(activity: DataFrame, keys: Sequence[str] = (), k: float = FENCE_K):
+    """Per-label quartiles of per-account counts without interpolation, and their fence."""
+    q = nearest_rank_quartiles(activity, "publication_count", [*keys, "tier"])
     upper = F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))
     return q.select(*keys, "tier", "q1", "q3", upper.alias("upper_bound"))
 

@@ -28,7 +28,6 @@ GLOBAL_QUARTILES_SQL = f"""WITH {DAILY_CTE},
 SELECT q1::DOUBLE AS q1, q3::DOUBLE AS q3, iqr::DOUBLE AS iqr, lo::DOUBLE AS lower_fence,
        hi::DOUBLE AS upper_fence, n::BIGINT AS rows FROM fences"""
 
-APPROX_GLOBAL_QUARTILES_SQL = GLOBAL_QUARTILES_SQL
 
 IQR_OUTLIER_FILTER_SQL = f"""WITH {KEPT_CTE}
 SELECT timestamp, tier::INTEGER AS tier, c::BIGINT AS publication_count FROM kept"""

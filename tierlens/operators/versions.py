@@ -17,11 +17,12 @@ PUBLICATION_COLUMNS = ("id", "group_id", "name", "created_at", "first_online_at"
 def latest_versions(publications: DataFrame, key: str = "id", version: str = "updated_at") -> DataFrame:
     """One row per ``key``: the stored row with the greatest ``version``, unchanged.
 
-    Uses ``max`` over a struct led by the version column, an aggregate that
-    combines map-side, instead of a window that would sort every row of a key.
+    Uses ``max`` over a struct led by the version column instead of a window.
+    Few keys repeat, so nothing is combined before the shuffle.
     Applying it to its own output changes nothing.
     """
     cols = [c for c in publications.columns if c != key]
     ordered = [version] + [c for c in cols if c != version]
-    latest = publications.groupBy(key).agg(F.max(F.struct(*[F.col(c) for c in ordered])).alias("_r"))
+    # dealt out by key first, so the rows are sorted once, not before and after the shuffle
+    latest = publications.repartition(key).groupBy(key).agg(F.max(F.struct(*[F.col(c) for c in ordered])).alias("_r"))
     return latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols]).select(*publications.columns)

@@ -25,6 +25,7 @@ from tierlens.plans.reports import (
     monthly_frame,
     overview_frame,
 )
+from tierlens.session import shared_root
 from tierlens.sources.sinks import write_csv
 from tierlens.sources.tables import Tables
 
@@ -40,6 +41,7 @@ def report_snapshot(tables: Tables, start=DEFAULT_START, end=DEFAULT_END, spine=
     """Overview and monthly rows for every label, from one checkpointed snapshot."""
     rng = DateRange.of(start, end)
     window = rng if spine is None else DateRange.of(*spine)
+    shared_root(tables.accounts.sparkSession)
     members = tier_membership(tables).checkpoint(eager=True)
     monthly_act = monthly_activity(tables, rng, window).checkpoint(eager=True)
     overview_act = (

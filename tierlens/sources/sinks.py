@@ -1,7 +1,7 @@
 """Writing results: ordered CSV reports and Parquet tables.
 
 Reports are small (one row per label, or per month and label), so a CSV is
-sorted with a distributed sort and written by a single task as one file with
+sorted and written by a single task as one file with
 one header line. Large results go to Parquet with one task per partition.
 
 ``mode`` is Spark's save mode; the default never touches existing output.
@@ -18,10 +18,11 @@ from pyspark.sql import types as T
 
 def write_csv(df: DataFrame, path: str, order: Sequence[Column | str] = (), mode: str = "errorifexists") -> str:
     """Write ``df`` as one CSV file under folder ``path``: header, no index, null as empty."""
-    out = df.orderBy(*order) if order else df
+    out = df.repartition(1)
+    if order:
+        out = out.sortWithinPartitions(*order)
     (
-        out.coalesce(1)
-        .write.mode(mode)
+        out.write.mode(mode)
         .option("header", True)
         .option("nullValue", "")
         .option("dateFormat", "yyyy-MM-dd")

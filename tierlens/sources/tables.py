@@ -10,7 +10,6 @@ the projection down to the Parquet scan.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,16 +94,19 @@ class Tables:
         )
 
 
-def table_path(root: str, table: str) -> str:
-    """Location of ``table`` under ``root``: ``<root>/<table>.parquet`` or ``<root>/<table>``."""
-    candidate = os.path.join(root, f"{table}.parquet")
-    if "://" in root or os.path.exists(candidate):
-        return candidate
-    return os.path.join(root, table)
+def table_path(spark: SparkSession, root: str, table: str) -> str:
+    """Location of ``table`` under ``root``: ``<root>/<table>.parquet`` or ``<root>/<table>``.
+
+    Asks the file system that Spark reads ``root`` with.
+    """
+    candidate = f"{root.rstrip('/')}/{table}.parquet"
+    path = spark._jvm.org.apache.hadoop.fs.Path(candidate)
+    there = path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+    return candidate if there else f"{root.rstrip('/')}/{table}"
 
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return conform(spark.read.parquet(table_path(root, table)), table)
+    return conform(spark.read.parquet(table_path(spark, root, table)), table)
 
 
 def load_tables(spark: SparkSession, root: str) -> Tables:

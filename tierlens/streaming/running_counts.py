@@ -19,13 +19,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierlens.functions.tiers import tier_code, tier_label
 from tierlens.functions.time import DateRange, day_bucket
-from tierlens.operators.attribution import contract_keys
+from tierlens.operators.attribution import static_contracts
 from tierlens.sources.tables import Tables, conform, declared_schema
 
 
@@ -45,12 +45,10 @@ def stream_facts(stream: DataFrame, tables: Tables, rng: DateRange) -> DataFrame
     The static side maps each group to its account's contract rows; it is
     computed once per micro-batch plan from the unchanging tables.
     """
-    groups = tables.groups.where(F.col("account_id").isNotNull()).select(F.col("id").alias("group_id"), "account_id")
-    static = groups.join(contract_keys(tables), "account_id", "inner")
     pubs = stream.where(F.col("group_id").isNotNull() & rng.contains("first_online_at")).select(
         "group_id", "first_online_at"
     )
-    return pubs.join(static, "group_id", "inner")
+    return pubs.join(static_contracts(tables), "group_id", "inner")
 
 
 def daily_counts_stream(stream: DataFrame, tables: Tables, rng: DateRange) -> DataFrame:
@@ -82,19 +80,25 @@ def watermarked_daily_counts(stream: DataFrame, tables: Tables, rng: DateRange,
     """Daily per-code counts that close each day once event time passes it by ``lateness``.
 
     Rows arriving after their day closed are dropped; each closed day is
-    emitted once (append mode). Watermarks need an absolute instant, so the
-    wall-clock event time is read as UTC, independent of the session zone;
-    the day reported is the wall-clock date.
+    emitted once (append mode). The watermark follows all publications, also
+    those after the range, so the range's last days close too. A row dated
+    later than its own arrival moves time only up to its arrival, and is
+    counted with that arrival day; sum the emitted rows of a key
+    (:func:`closed_table`). Watermarks need an absolute instant, so wall-clock
+    times are read as UTC, independent of the session zone.
     """
-    facts = stream_facts(stream, tables, rng)
-    instant = F.concat(F.col("first_online_at").cast("string"), F.lit("Z")).cast("timestamp")
-    facts = facts.withColumn("event_time", instant).withWatermark("event_time", lateness)
+    moment = F.least("first_online_at", F.coalesce("updated_at", "first_online_at"))
+    instant = F.concat(moment.cast("string"), F.lit("Z")).cast("timestamp")
+    timed = stream.where("first_online_at is not null").withColumn("event_time", instant).withWatermark("event_time", lateness)
+    # names event_time, so that the filter stays above the watermark
+    in_range = F.when(F.col("event_time").isNotNull(), rng.contains("first_online_at")).otherwise(False)
+    facts = timed.where(in_range & F.col("group_id").isNotNull()).join(static_contracts(tables), "group_id", "inner")
     agg = facts.groupBy(
         F.window("event_time", "1 day").alias("day"),
         day_bucket("first_online_at").alias("timestamp"),
         tier_code("raw_tier").alias("tier"),
     ).agg(F.count(F.lit(1)).alias("publication_count"))
-    return agg.select("timestamp", "tier", "publication_count")
+    return agg.select("timestamp", "tier", F.col("day.start").alias("closed_day"), "publication_count")
 
 
 def _writer(sink_dir: str):
@@ -134,6 +138,7 @@ def current_table(spark: SparkSession, sink_dir: str, keys: Sequence[str], value
     return latest.select(*keys, *[F.col(f"_r.{v}").alias(v) for v in values])
 
 
-def appended_table(spark: SparkSession, sink_dir: str, columns: Sequence[str | Column]) -> DataFrame:
-    """Rows written by an append-mode :func:`run_stream`, replays collapsed."""
-    return spark.read.parquet(sink_dir).select(*columns).distinct()
+def closed_table(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Final counts written by :func:`watermarked_daily_counts`, replays collapsed: ``timestamp, tier, publication_count``."""
+    rows = spark.read.parquet(sink_dir).select("timestamp", "tier", "closed_day", "publication_count").distinct()
+    return rows.groupBy("timestamp", "tier").agg(F.sum("publication_count").alias("publication_count"))
