@@ -71,6 +71,7 @@ def _by_range(docs: np.ndarray, sets: list[np.ndarray], ranges: int, narrow: boo
 
 
 PACKED = "range int, shingles binary, owners binary, docs binary"
+COUNT = np.dtype([("doc_id", "i8"), ("shared", "i4")])
 ENTRY = np.dtype([("doc_id", "i8"), ("size", "i8"), ("count", "i8"), ("shingle", "u8")])
 
 
@@ -110,24 +111,42 @@ def _shared(table: pa.Table, dtype, columns: int) -> tuple[np.ndarray, np.ndarra
     return docs[several], values[several], count[several]
 
 
-def _count_shared(table: pa.Table) -> pa.Table:
-    docs, _, _ = _shared(table, np.uint32, 1)
-    ids, n = np.unique(docs, return_counts=True)
-    return pa.table({"doc_id": pa.array(ids, pa.int64()), "shared": pa.array(n, pa.int64())})
+def _by_bucket(entries: np.ndarray, buckets: int) -> pa.Table:
+    """Records with a ``doc_id``, one row per bucket of documents."""
+    bucket = (mix(entries["doc_id"].astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+    order = np.lexsort((entries["doc_id"], bucket))
+    own, at = np.unique(bucket[order], return_index=True)
+    found = [e.tobytes() for e in np.split(entries[order], at[1:])] if len(own) else []
+    return pa.table({"bucket": pa.array(own, pa.int32()), "entries": pa.array(found, pa.binary())})
+
+
+def _count_shared(buckets: int):
+    """How many shingles of a range each document shares, as :data:`COUNT` records."""
+
+    def counted(table: pa.Table) -> pa.Table:
+        ids, n = np.unique(_shared(table, np.uint32, 1)[0], return_counts=True)
+        entries = np.empty(len(ids), dtype=COUNT)
+        entries["doc_id"], entries["shared"] = ids, n
+        return _by_bucket(entries, buckets)
+
+    return counted
+
+
+def _total_shared(table: pa.Table) -> pa.Table:
+    entries = np.frombuffer(b"".join(table.column("entries").to_pylist()), dtype=COUNT)
+    ids, which = np.unique(entries["doc_id"], return_inverse=True)
+    total = np.bincount(which, weights=entries["shared"], minlength=len(ids)).astype(np.int64)
+    return pa.table({"doc_id": pa.array(ids, pa.int64()), "shared": pa.array(total, pa.int64())})
 
 
 def _list_shared(buckets: int):
-    """Shared shingles as :data:`ENTRY` records, one row per bucket of documents."""
+    """The shared shingles of a range themselves, as :data:`ENTRY` records."""
 
     def listed(table: pa.Table) -> pa.Table:
         docs, values, count = _shared(table, np.uint64, 2)
         entries = np.empty(len(docs), dtype=ENTRY)
         entries["doc_id"], entries["size"], entries["count"], entries["shingle"] = docs[:, 0], docs[:, 1], count, values
-        bucket = (mix(docs[:, 0].astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-        order = np.lexsort((docs[:, 0], bucket))
-        own, at = np.unique(bucket[order], return_index=True)
-        found = [e.tobytes() for e in np.split(entries[order], at[1:])] if len(own) else []
-        return pa.table({"bucket": pa.array(own, pa.int32()), "entries": pa.array(found, pa.binary())})
+        return _by_bucket(entries, buckets)
 
     return listed
 
@@ -204,8 +223,8 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     members = written(texts.mapInArrow(_set_keys, "doc_id long, n_shingles long, set_key binary"), "shingle-set-keys")
     distinct = members.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
 
-    shared = texts.mapInArrow(_pack_halves(ranges), PACKED).groupBy("range").applyInArrow(_count_shared, "doc_id long, shared long")
-    alive = shared.groupBy("doc_id").agg(F.sum("shared").alias("shared"))
+    shared = texts.mapInArrow(_pack_halves(ranges), PACKED).groupBy("range").applyInArrow(_count_shared(ranges), "bucket int, entries binary")
+    alive = shared.groupBy("bucket").applyInArrow(_total_shared, "doc_id long, shared long")
     # a copy inside one batch was sent once, under any of the copies' ids
     alive = alive.join(members, "doc_id").where("4 * shared >= n_shingles").select("set_key").distinct()
     alive = alive.join(distinct, "set_key").select("doc_id")
