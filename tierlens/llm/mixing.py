@@ -133,11 +133,11 @@ def mix_sources(docs: DataFrame, members: Column, weights, total_share: float =
     per_bucket = sized.groupBy("pattern", "bucket").agg(F.sum("size").alias("n"))
     before = F.sum("n").over(Window.partitionBy("pattern").orderBy("bucket")) - F.col("n")
     cut = (
-        per_bucket.withColumn("before", before).join(plan, "pattern").where("before <= rest")
+        per_bucket.withColumn("before", before).join(F.broadcast(plan), "pattern").where("before <= rest")
         .groupBy("pattern", "whole", "rest").agg(F.max_by(F.struct("bucket", "before"), "bucket").alias("cut"))
         .select("pattern", "whole", F.col("cut.bucket").alias("cut"), (F.col("rest") - F.col("cut.before")).alias("left"))
     )
-    drawn = sized.join(cut, "pattern")
+    drawn = sized.join(F.broadcast(cut), "pattern")  # one row per pattern, like the plan above
     # only one bucket in 4096 of a pattern needs its documents in order
     running = F.sum("size").over(Window.partitionBy("pattern").orderBy("draw", "doc_id"))
     edge = drawn.where("bucket = cut").withColumn("extra", (running - F.col("size") / 2 <= F.col("left")).cast("long"))
