@@ -18,7 +18,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tierlens.llm.tables import written
 
@@ -112,8 +111,8 @@ def mix_sources(docs: DataFrame, members: Column, weights, total_share: float =
     ``most`` times. Texts without words are never taken.
 
     Returns ``doc_id``, ``members``, ``size``, ``copies`` and ``taken`` (words,
-    repeats counted), and ``targets``, the source targets as a map from the
-    JSON form of the source. Runs with the same seed agree.
+    repeats counted), and, in the order of ``members``, ``source_sizes`` and
+    ``targets`` of those sources. Runs with the same seed agree.
     """
     spark = docs.sparkSession
     sized = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.array_sort(F.array_distinct(members)).alias("members"), word_count(F.col("text")).alias("size"))
@@ -128,23 +127,26 @@ def mix_sources(docs: DataFrame, members: Column, weights, total_share: float =
     targets = capped_targets(sizes, weights(list(sizes)), total_share * words, most) if sizes else {}
     flows = cheapest_flow([(sources, n) for sources, n, _ in totals], {s: round(t) for s, t in targets.items()}, most)
 
-    plan = [(p, f // n if n else 0, f % n if n else 0) for (_, n, p), f in zip(totals, flows)]
-    plan = spark.createDataFrame(plan, "pattern string, whole long, rest long")
+    plan = [
+        (p, f // n if n else 0, f % n if n else 0, [sizes[s] for s in sources], [targets[s] for s in sources])
+        for (sources, n, p), f in zip(totals, flows)
+    ]
+    plan = F.broadcast(spark.createDataFrame(plan, "pattern string, whole long, rest long, source_sizes array<long>, targets array<double>"))
     per_bucket = sized.groupBy("pattern", "bucket").agg(F.sum("size").alias("n"))
     before = F.sum("n").over(Window.partitionBy("pattern").orderBy("bucket")) - F.col("n")
     cut = (
-        per_bucket.withColumn("before", before).join(F.broadcast(plan), "pattern").where("before <= rest")
-        .groupBy("pattern", "whole", "rest").agg(F.max_by(F.struct("bucket", "before"), "bucket").alias("cut"))
-        .select("pattern", "whole", F.col("cut.bucket").alias("cut"), (F.col("rest") - F.col("cut.before")).alias("left"))
+        per_bucket.withColumn("before", before).join(plan, "pattern").where("before <= rest")
+        .groupBy("pattern").agg(F.max(F.struct("bucket", "before")).alias("last"))
+        .select("pattern", F.col("last.bucket").alias("cut"), F.col("last.before").alias("before"))
     )
-    drawn = sized.join(F.broadcast(cut), "pattern")  # one row per pattern, like the plan above
+    # plan and cut have one row per pattern
+    drawn = sized.join(plan, "pattern").join(F.broadcast(cut), "pattern").withColumn("left", F.col("rest") - F.col("before"))
     # only one bucket in 4096 of a pattern needs its documents in order
     running = F.sum("size").over(Window.partitionBy("pattern").orderBy("draw", "doc_id"))
     edge = drawn.where("bucket = cut").withColumn("extra", (running - F.col("size") / 2 <= F.col("left")).cast("long"))
     rest = drawn.where("bucket != cut").withColumn("extra", (F.col("bucket") < F.col("cut")).cast("long"))
     copies = F.when(F.col("size") > 0, F.col("whole") + F.col("extra")).otherwise(0)
-    keyed = F.from_json(F.lit(json.dumps({json.dumps(s): [sizes[s], t] for s, t in targets.items()})), T.MapType(T.StringType(), T.ArrayType(T.DoubleType())))
-    return rest.unionByName(edge).select("doc_id", "members", "size", copies.alias("copies"), (copies * F.col("size")).alias("taken"), keyed.alias("targets"))
+    return rest.unionByName(edge).select("doc_id", "members", "size", copies.alias("copies"), (copies * F.col("size")).alias("taken"), "source_sizes", "targets")
 
 
 def cycling_weights(cycle: Sequence[float] = (3, 1, 2)):
@@ -163,8 +165,7 @@ def mix_by_source(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``copies``.
     """
     mixed = mix_sources(docs, F.array(F.col("source").cast("string")), cycling_weights())
-    own = F.element_at("targets", F.regexp_extract(F.to_json("members"), r"(?s)^\[(.*)\]$", 1))
-    return mixed.withColumn("own", own).select("doc_id", "size", F.col("own")[0].cast("long").alias("source_size"), F.col("own")[1].alias("target"), "taken", "copies")
+    return mixed.select("doc_id", "size", F.col("source_sizes")[0].alias("source_size"), F.col("targets")[0].alias("target"), "taken", "copies")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
