@@ -8,6 +8,7 @@ from tierlens.operators import audits_sql as au
 from tierlens.operators import series_sql as s
 from tierlens.plans import incremental_sql as inc
 from tierlens.plans import reports_sql as r
+from tierlens.plans import reviews_sql as rv
 
 from .conftest import assert_same_rows, data_dir, duck
 
@@ -62,6 +63,9 @@ CASES = {
     "table_scan": (jobs.table_scan_job, au.TABLE_SCAN_SQL),
     "publications_latest_version": (jobs.publications_latest_version_job, au.PUBLICATIONS_LATEST_VERSION_SQL),
     "daily_counts_incremental": (jobs.daily_counts_incremental_job, inc.DAILY_COUNTS_INCREMENTAL_SQL),
+    "account_usage_review": (jobs.account_usage_review_job, rv.ACCOUNT_USAGE_REVIEW_SQL),
+    "monthly_restatement": (jobs.monthly_restatement_job, rv.MONTHLY_RESTATEMENT_SQL),
+    "signup_cohort_retention": (jobs.signup_cohort_retention_job, rv.SIGNUP_COHORT_RETENTION_SQL),
 }
 
 

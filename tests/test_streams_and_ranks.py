@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tierlens.functions.time import DateRange
+from tierlens.operators.activity import daily_tier_counts
 from tierlens.operators.attribution import publication_facts
 from tierlens.operators.quantiles import approx_tier_quartiles
 from tierlens.operators.versions import latest_versions
@@ -31,6 +32,10 @@ def small_tables(spark, publications):
     )
 
 
+def daily(tables):
+    return daily_tier_counts(tables, RANGE)
+
+
 def publication(key, online, arrived):
     return (7, online, key, "title", online, arrived)
 
@@ -46,9 +51,28 @@ def test_watermark_closes_the_last_day_and_drops_late_rows(spark, tmp_path):
     for i, rows in enumerate(arrivals):
         spark.createDataFrame(rows, declared_schema("publications")).coalesce(1).write.parquet(f"{tmp_path}/in/{i}")
     tables = small_tables(spark, arrivals[0])
-    counts = rc.watermarked_daily_counts(rc.publication_stream(spark, f"{tmp_path}/in/*"), tables, RANGE)
-    rc.run_stream(counts, f"{tmp_path}/out", f"{tmp_path}/state", "append").awaitTermination()
-    assert [tuple(r) for r in rc.closed_table(spark, f"{tmp_path}/out").collect()] == [(dt.date(2021, 1, 30), 5, 2)]
+    stream = rc.publication_stream(spark, f"{tmp_path}/in/*")
+    rc.run_stream(stream, daily, tables, f"{tmp_path}/out", f"{tmp_path}/state", lateness_days=7).awaitTermination()
+    assert [tuple(r) for r in rc.closed_days(spark, f"{tmp_path}/out").collect()] == [(dt.date(2021, 1, 30), 5, 2)]
+
+
+def test_days_close_by_arrival_time_alone(spark, tmp_path):
+    last_moment = dt.datetime(2021, 1, 11)  # day 3 closes at the end of day 10
+    rows = [
+        publication(1, day(3), day(3)),
+        publication(2, dt.datetime(2021, 1, 25), day(4)),  # announced ahead: closes nothing
+        publication(3, day(3), last_moment - dt.timedelta(microseconds=1)),
+        publication(4, day(3), last_moment),
+    ]
+    results = []
+    for name, batches in (("one", [rows]), ("each", [[r] for r in rows])):
+        for i, batch in enumerate(batches):
+            spark.createDataFrame(batch, declared_schema("publications")).coalesce(1).write.parquet(f"{tmp_path}/{name}/in/{i}")
+        stream = rc.publication_stream(spark, f"{tmp_path}/{name}/in/*")
+        rc.run_stream(stream, daily, small_tables(spark, rows), f"{tmp_path}/{name}/out", f"{tmp_path}/{name}/state", lateness_days=7).awaitTermination()
+        assert [tuple(r) for r in rc.closed_days(spark, f"{tmp_path}/{name}/out").collect()] == [(dt.date(2021, 1, 3), 5, 2)]
+        results.append(sorted(tuple(r) for r in rc.closed_days(spark, f"{tmp_path}/{name}/out", ended=True).collect()))
+    assert results == [[(dt.date(2021, 1, 3), 5, 2), (dt.date(2021, 1, 25), 5, 1)]] * 2
 
 
 def test_stopped_stream_goes_on_where_it_was(spark, tmp_path):
@@ -56,9 +80,9 @@ def test_stopped_stream_goes_on_where_it_was(spark, tmp_path):
     for i in range(2):
         rows = [publication(i, day(3 + i), day(5 + i)), publication(10 + i, day(3), day(5 + i))]
         spark.createDataFrame(rows, declared_schema("publications")).coalesce(1).write.parquet(f"{tmp_path}/in/{i}")
-        counts = rc.daily_counts_stream(rc.publication_stream(spark, f"{tmp_path}/in/*"), tables, RANGE)
-        rc.run_stream(counts, f"{tmp_path}/out", f"{tmp_path}/state").awaitTermination()
-    got = rc.current_table(spark, f"{tmp_path}/out", ["timestamp", "tier"], ["publication_count"]).collect()
+        stream = rc.publication_stream(spark, f"{tmp_path}/in/*")
+        rc.run_stream(stream, daily, tables, f"{tmp_path}/out", f"{tmp_path}/state").awaitTermination()
+    got = rc.current_table(spark, f"{tmp_path}/out").collect()
     assert sorted(tuple(r) for r in got) == [(dt.date(2021, 1, 3), 5, 3), (dt.date(2021, 1, 4), 5, 1)]
 
 

@@ -20,13 +20,15 @@ from tierlens.operators import audits, lifecycle, quantiles, series, versions
 from tierlens.operators.attribution import account_contracts, date_range_filter, publication_facts
 from tierlens.operators.forecast import (
     HORIZON,
+    SEASON,
     daily_group_series,
     fit_models,
     fixed_coefficient_forecast,
     forecast_rows,
 )
+from tierlens.operators.sarima import PARAM_NAMES
 from tierlens.operators.shares import tier_selection, with_share
-from tierlens.plans import bundle, forecasting, incremental, reports
+from tierlens.plans import bundle, forecasting, incremental, reports, reviews
 from tierlens.plans.reports import DEFAULT_END, DEFAULT_SPINE, DEFAULT_START
 from tierlens.session import fresh_dir
 from tierlens.sources.sinks import read_csv, write_csv, write_parquet
@@ -36,6 +38,7 @@ from tierlens.operators.versions import PUBLICATION_COLUMNS
 
 RANGE = DateRange.of(DEFAULT_START, DEFAULT_END)
 WINDOW = DateRange.of(*DEFAULT_SPINE)
+GROUP_POSITIONS = 37  # three seasons and a day: shorter group series are not fitted
 
 
 def _tables(spark: SparkSession, root: str) -> Tables:
@@ -363,10 +366,32 @@ def forecast_accuracy_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def group_forecast_job(spark: SparkSession, root: str) -> DataFrame:
-    """Rounded 30-step forecasts of every publication group's daily series."""
+    """Rounded 30-step forecasts of every publication group's daily series, with the fitted coefficients."""
     t = _tables(spark, root)
     path = fresh_dir(spark, "group-series")
     write_parquet(daily_group_series(t.publications, t.groups, RANGE), path)
     s = spark.read.parquet(path)  # publications are scanned once; the fits and their dates read the series
-    rows = forecast_rows(fit_models(s, ["group_id"]), s, ["group_id"])
-    return rows.withColumn("forecast", F.bround("forecast"))
+    models = fit_models(s, ["group_id"], min_obs=GROUP_POSITIONS - SEASON - 1)
+    path = fresh_dir(spark, "group-models")
+    write_parquet(models, path)
+    models = spark.read.parquet(path)  # rows and coefficients come from one fit
+    rows = forecast_rows(models, s, ["group_id"]).withColumn("forecast", F.bround("forecast"))
+    return rows.join(models.select("group_id", F.col("nobs").alias("days"), *PARAM_NAMES), "group_id")
+
+
+# -- reviews --------------------------------------------------------------------
+
+
+def account_usage_review_job(spark: SparkSession, root: str) -> DataFrame:
+    """Idle, normal and heavy use of every live account's plan."""
+    return reviews.account_usage_review(_tables(spark, root), RANGE)
+
+
+def monthly_restatement_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's counts at its close and now."""
+    return reviews.monthly_restatement(_tables(spark, root), RANGE)
+
+
+def signup_cohort_retention_job(spark: SparkSession, root: str) -> DataFrame:
+    """Live and publishing accounts of each sign-up month, month by month."""
+    return reviews.signup_cohort_retention(_tables(spark, root), RANGE)

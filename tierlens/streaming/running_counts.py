@@ -1,33 +1,35 @@
 """Running activity counts over a stream of publication rows.
 
 Publications arrive as files in a landing folder, in arrival order. Each
-micro-batch is joined to the static groups and contracts (a stream-static
-join) and folded into Spark's state store by a streaming aggregation without
-watermark, so no row is ever dropped as late: a row arriving weeks after its
-event time still updates its day. Progress and state live in the query's
-checkpoint folder, so a restarted query neither loses nor repeats a batch.
-
-After every batch the changed counts are written to the output table as one
-folder per batch id (update mode). The current table is the latest row per
-key; a batch replayed after a failure rewrites identical rows, which the
-reader collapses. Micro-batch size (files per trigger) bounds the work per
-task, including the share of the one very busy group.
+micro-batch is counted like a small publications table: per group first, so
+the busiest group is a few rows before it meets its contracts. The counts are
+added to the table that the batch before left and written as a new folder, so
+a reader needs the newest folder only, and older ones can be deleted.
+
+Progress lives in the query's checkpoint folder. A batch replayed after a
+failure starts from the same earlier folder and writes the same rows again,
+in a folder of its own, of which the last one counts.
+
+With a lateness allowance, a day closes that many days after it ends. Only
+arrival times move time, and whether a row is too late depends on the row
+alone, so results don't depend on how rows were cut into batches.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+import time
+from collections.abc import Callable
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierlens.functions.tiers import tier_code, tier_label
-from tierlens.functions.time import DateRange, day_bucket
-from tierlens.operators.attribution import static_contracts
+from tierlens.functions.time import ntz_literal
 from tierlens.sources.tables import Tables, conform, declared_schema
 
+COUNT = "publication_count"
+
 
 def publication_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Publications rows read as a stream from Parquet files in ``landing_dir``."""
@@ -39,106 +41,76 @@ def publication_stream(spark: SparkSession, landing_dir: str, files_per_batch: i
     return conform(stream, "publications")
 
 
-def stream_facts(stream: DataFrame, tables: Tables, rng: DateRange) -> DataFrame:
-    """In-range facts of the stream: ``first_online_at, account_id, raw_tier``, one row per fact.
-
-    The static side maps each group to its account's contract rows; it is
-    computed once per micro-batch plan from the unchanging tables.
-    """
-    pubs = stream.where(F.col("group_id").isNotNull() & rng.contains("first_online_at")).select(
-        "group_id", "first_online_at"
-    )
-    return pubs.join(static_contracts(tables), "group_id", "inner")
-
+def _closing_time(day: Column | str, lateness_days: int) -> Column:
+    return F.date_add(F.to_date(day), 1 + lateness_days).cast("timestamp_ntz")
 
-def daily_counts_stream(stream: DataFrame, tables: Tables, rng: DateRange) -> DataFrame:
-    """Streaming facts per day and tier code."""
-    facts = stream_facts(stream, tables, rng)
-    return facts.groupBy(
-        day_bucket("first_online_at").alias("timestamp"), tier_code("raw_tier").alias("tier")
-    ).agg(F.count(F.lit(1)).alias("publication_count"))
 
-
-def monthly_publications_stream(stream: DataFrame, tables: Tables, rng: DateRange) -> DataFrame:
-    """Streaming facts per month and tier label."""
-    facts = stream_facts(stream, tables, rng)
-    ts = F.col("first_online_at")
-    return facts.groupBy(
-        F.year(ts).cast("int").alias("yr"), F.month(ts).cast("int").alias("mth"), tier_label("raw_tier").alias("tier")
-    ).agg(F.count(F.lit(1)).alias("publication_count"))
-
-
-def account_activity_stream(stream: DataFrame, tables: Tables, rng: DateRange) -> DataFrame:
-    """Streaming facts per tier label and account."""
-    facts = stream_facts(stream, tables, rng)
-    return facts.groupBy(tier_label("raw_tier").alias("tier"), "account_id").agg(
-        F.count(F.lit(1)).alias("publication_count")
-    )
+def _written_by(spark: SparkSession, sink_dir: str, batch_id: int) -> DataFrame:
+    """What the last complete run of a batch wrote."""
+    rows = spark.read.parquet(f"{sink_dir}/batch_id={batch_id}")
+    return rows.where(F.col("run") == F.lit(rows.agg(F.max("run")).first()[0])).drop("run")
 
 
-def watermarked_daily_counts(stream: DataFrame, tables: Tables, rng: DateRange, lateness: str = "7 days") -> DataFrame:
-    """Daily per-code counts that close each day once event time passes it by ``lateness``.
-
-    Rows arriving after their day closed are dropped; each closed day is
-    emitted once (append mode). The watermark follows all publications, also
-    those after the range, so the range's last days close too. A row dated
-    later than its own arrival moves time only up to its arrival, and is
-    counted with that arrival day; sum the emitted rows of a key
-    (:func:`closed_table`). Watermarks need an absolute instant, so wall-clock
-    times are read as UTC, independent of the session zone.
-    """
-    moment = F.least("first_online_at", F.coalesce("updated_at", "first_online_at"))
-    instant = F.concat(moment.cast("string"), F.lit("Z")).cast("timestamp")
-    timed = stream.where("first_online_at is not null").withColumn("event_time", instant).withWatermark("event_time", lateness)
-    # names event_time, so that the filter stays above the watermark
-    in_range = F.when(F.col("event_time").isNotNull(), rng.contains("first_online_at")).otherwise(False)
-    facts = timed.where(in_range & F.col("group_id").isNotNull()).join(static_contracts(tables), "group_id", "inner")
-    agg = facts.groupBy(
-        F.window("event_time", "1 day").alias("day"),
-        day_bucket("first_online_at").alias("timestamp"),
-        tier_code("raw_tier").alias("tier"),
-    ).agg(F.count(F.lit(1)).alias("publication_count"))
-    return agg.select("timestamp", "tier", F.col("day.start").alias("closed_day"), "publication_count")
-
-
-def _writer(sink_dir: str):
+def _batch_writer(counts: Callable[[Tables], DataFrame], tables: Tables, sink_dir: str, lateness_days: int | None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(f"{sink_dir}/batch_id={batch_id}/run={uuid.uuid4().hex}")
+        in_time = batch if lateness_days is None else batch.where(F.col("updated_at") < _closing_time("first_online_at", lateness_days))
+        total = counts(replace(tables, publications=in_time))
+        if batch_id > 0:
+            before = _written_by(batch.sparkSession, sink_dir, batch_id - 1)
+            if lateness_days is not None:
+                before = before.where("not closed").drop("closed")
+            keys = [c for c in total.columns if c != COUNT]
+            total = total.unionByName(before).groupBy(*keys).agg(F.sum(COUNT).alias(COUNT))
+        if lateness_days is not None:
+            now = batch.agg(F.max("updated_at")).first()[0]
+            closed = F.lit(False) if now is None else _closing_time("timestamp", lateness_days) <= ntz_literal(now)
+            total = total.withColumn("closed", closed)
+        total.write.parquet(f"{sink_dir}/batch_id={batch_id}/run={time.time_ns()}")
 
     return write
 
 
 def run_stream(
-    counts: DataFrame,
+    stream: DataFrame,
+    counts: Callable[[Tables], DataFrame],
+    tables: Tables,
     sink_dir: str,
     checkpoint_dir: str,
-    output_mode: str = "update",
+    lateness_days: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start ``counts``, writing each batch's rows under ``sink_dir``.
+    """Keep ``counts`` of all publications that arrived current under ``sink_dir``.
+
+    ``counts`` turns tables into keys and a ``publication_count`` that may be
+    summed over parts of the publications. With ``lateness_days`` its keys
+    include the day as ``timestamp``; each day is published, marked ``closed``,
+    by the batch that closes it, and rows arriving later are dropped.
 
     With ``available_now`` the query processes everything already landed, in
     as many micro-batches as the source allows, and then stops.
     """
-    writer = (
-        counts.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_writer(sink_dir))
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
+        _batch_writer(counts, tables, sink_dir, lateness_days)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def current_table(spark: SparkSession, sink_dir: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The latest value per key written by :func:`run_stream` (update mode)."""
-    rows = spark.read.option("basePath", sink_dir).parquet(sink_dir)
-    latest = rows.groupBy(*keys).agg(
-        F.max(F.struct(F.col("batch_id"), *[F.col(v) for v in values])).alias("_r")
-    )
-    return latest.select(*keys, *[F.col(f"_r.{v}").alias(v) for v in values])
+def _newest_batch(rows: DataFrame) -> Column:
+    return F.col("batch_id") == F.lit(rows.agg(F.max("batch_id")).first()[0])
 
 
-def closed_table(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Final counts written by :func:`watermarked_daily_counts`, replays collapsed: ``timestamp, tier, publication_count``."""
-    rows = spark.read.parquet(sink_dir).select("timestamp", "tier", "closed_day", "publication_count").distinct()
-    return rows.groupBy("timestamp", "tier").agg(F.sum("publication_count").alias("publication_count"))
+def current_table(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The counts as of the newest batch with any."""
+    newest = spark.read.parquet(sink_dir).agg(F.max("batch_id")).first()[0]
+    return _written_by(spark, sink_dir, newest or 0)
+
+
+def closed_days(spark: SparkSession, sink_dir: str, ended: bool = False) -> DataFrame:
+    """Final counts of the days that have closed: ``timestamp, tier, publication_count``.
+
+    Once the stream has ``ended``, the days still open close with what has arrived.
+    """
+    rows = spark.read.parquet(sink_dir)
+    final = F.col("closed") | _newest_batch(rows) if ended else F.col("closed")
+    return rows.where(final).drop("run").distinct().groupBy("timestamp", "tier").agg(F.sum(COUNT).alias(COUNT))
