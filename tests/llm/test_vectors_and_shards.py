@@ -14,7 +14,7 @@ def test_search_equals_a_full_scan(spark):
     rng = random.Random(5)
     vectors = {i: [rng.choice([-0.5, 0.0, 0.25, 1.0]) for _ in range(6)] for i in range(700)}
     vectors |= {700 + i: vectors[0] for i in range(30)}  # copies, so many scores tie
-    odd = [(1000, None), (1001, []), (1002, [1.0, None]), (1003, [math.nan] * 6), (1004, [math.inf] * 6), (1005, [1.0, 2.0])]
+    odd = [(None, [1.0] * 6), (1000, None), (1001, []), (1002, [1.0, None]), (1003, [math.nan] * 6), (1004, [math.inf] * 6), (1005, [1.0, 2.0])]
     df = spark.createDataFrame([*vectors.items(), *odd], "vec_id long, embedding array<float>").withColumn("size", F.lit("x"))
     got = {}
     for r in nearest_vectors(df, F.col("vec_id") % 5 == 0, k=7).orderBy("query_id", "rank").collect():

@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlens.llm.tables import partitions, text_slices, written
+from tierlens.llm.tables import ids_and_texts, partitions, rows_with_ids, text_slices, written
 
 WHITE_SPACE = b" \t\n\v\f\r"
 MAX_DEPTH = 16
@@ -149,15 +149,15 @@ def _own_bucket(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document with the document that stands for its text.
 
-    ``docs`` needs ``doc_id`` (unique, not null) and ``text``; other columns
-    are ignored. Of equal texts the one with the most code points before
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Rows
+    without an id are left out; repeated rows are documents of equal text. Of equal texts the one with the most code points before
     normalising stays, then the smallest id. Null texts count as empty, and all
     empty texts are equal. An empty table gives an empty result.
 
     Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = ids_and_texts(docs)
     members = written(texts.mapInArrow(_members, MEMBERS), "text-digests")
 
     slot = F.shiftrightunsigned("key", 64 - MAX_DEPTH)
@@ -180,6 +180,5 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text no other document stands for, all columns."""
-    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, docs["doc_id"] == kept["_kept_id"], "left_semi")
+    """The rows of ``docs`` whose text no other document stands for, all columns; of repeated rows one."""
+    return rows_with_ids(docs, exact_duplicates(docs).where("kept").select("doc_id"))

@@ -104,7 +104,7 @@ def cheapest_flow(patterns: Sequence[tuple[tuple, int]], quotas: Mapping, most:
 def mix_sources(docs: DataFrame, members: Column, weights, total_share: float = 1.5, most: int = 2, seed: int = SEED) -> DataFrame:
     """How many words the mix takes from every document.
 
-    ``docs`` needs ``doc_id`` (unique, not null) and ``text``. ``members`` is
+    ``docs`` needs ``doc_id`` and ``text``; rows without an id are left out. ``members`` is
     the array of the sources a document belongs to; null is a source like any
     other. ``weights`` maps the list of all sources to a dict of their weights.
     The mix holds ``total_share`` times all words, and nothing more than
@@ -115,7 +115,7 @@ def mix_sources(docs: DataFrame, members: Column, weights, total_share: float =
     ``targets`` of those sources. Runs with the same seed agree.
     """
     spark = docs.sparkSession
-    sized = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.array_sort(F.array_distinct(members)).alias("members"), word_count(F.col("text")).alias("size"))
+    sized = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), F.array_sort(F.array_distinct(members)).alias("members"), word_count(F.col("text")).alias("size"))
     sized = written(sized.withColumn("pattern", F.to_json("members")).withColumn("draw", F.xxhash64("doc_id", F.lit(seed))).withColumn("bucket", F.pmod("draw", F.lit(BUCKETS))), "sized-documents")
 
     totals = [(tuple(json.loads(r["pattern"])), r["n"], r["pattern"]) for r in sized.groupBy("pattern").agg(F.sum("size").alias("n")).orderBy("pattern").collect()]
@@ -169,7 +169,7 @@ def mix_by_source(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: every taken document's row, once for each time it is read."""
-    taken = mix_by_source(docs).where("copies > 0").select(F.col("doc_id").alias("_taken_id"), "copies")
+    """The mix itself: every taken document's row, once for each time it is read. Repeated rows are read alike."""
+    taken = mix_by_source(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_taken_id")).agg(F.max("copies").alias("copies"))
     own = [F.col(f"d.`{c}`") for c in docs.columns]
     return docs.alias("d").join(taken.alias("t"), F.col("d.doc_id") == F.col("t._taken_id")).select(*own, F.explode(F.sequence(F.lit(1).cast("long"), F.col("t.copies"))).alias("_read")).drop("_read")

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tierlens.llm.components import connected_components
 from tierlens.llm.signature_tree import spanning_links
-from tierlens.llm.tables import partitions, text_slices, written
+from tierlens.llm.tables import ids_and_texts, partitions, rows_with_ids, text_slices, written
 from tierlens.llm.wordhash import mix, shingle_sets
 
 SHINGLE_WORDS = 5
@@ -211,15 +211,15 @@ def _blocks(families: DataFrame) -> DataFrame:
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
-    ``docs`` needs ``doc_id`` (unique, not null) and ``text``; other columns
-    are ignored. ``component_id`` is the smallest id reachable over links. A
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Rows
+    without an id are left out, repeated rows are returned as often as they come. ``component_id`` is the smallest id reachable over links. A
     text of fewer than five words has its whole word sequence as its only
     shingle; null texts and texts without words have none and link with
     nothing. An empty table gives an empty result.
     """
     spark = docs.sparkSession
     ranges = partitions(spark)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = ids_and_texts(docs)
     members = written(texts.mapInArrow(_set_keys, "doc_id long, n_shingles long, set_key binary"), "shingle-set-keys")
     distinct = members.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
 
@@ -238,6 +238,5 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The document with the smallest id of each component, all columns."""
-    kept = near_duplicate_components(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, docs["doc_id"] == kept["_kept_id"], "left_semi")
+    """The document with the smallest id of each component, all columns; of repeated rows one."""
+    return rows_with_ids(docs, near_duplicate_components(docs).where("doc_id = component_id").select("doc_id"))

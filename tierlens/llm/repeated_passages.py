@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlens.llm.tables import partitions, text_slices
+from tierlens.llm.tables import ids_and_texts, partitions, text_slices
 from tierlens.llm.wordhash import mix, utf8_buffer, windows, word_hashes
 
 WINDOW_WORDS = 50
@@ -160,7 +160,8 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Every document's words without passages that a smaller id already holds.
 
-    ``docs`` needs ``doc_id`` (unique, not null) and ``text``; null counts as
+    ``docs`` needs ``doc_id`` and ``text``; rows without an id are left out,
+    repeated rows are returned as often as they come, and null counts as
     empty. Windows are judged on the input, not on what is left of it. Repeats
     inside one document stay.
 
@@ -168,7 +169,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     words joined by one space.
     """
     ranges = partitions(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = ids_and_texts(docs)
 
     def places(packed: DataFrame, dtype, later_only: bool) -> DataFrame:
         found = packed.groupBy("range").applyInArrow(_matches(dtype, later_only, ranges), "bucket int, entries binary")

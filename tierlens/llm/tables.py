@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierlens.session import fresh_dir
 
@@ -21,6 +22,17 @@ def read_corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def ids_and_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the rows that have an id."""
+    return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+
+def rows_with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each id in the only column of ``ids``, all columns."""
+    ids = ids.toDF("_wanted_id")
+    return docs.join(ids, docs["doc_id"] == ids["_wanted_id"], "left_semi").dropDuplicates(["doc_id"])
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to a fresh shared folder and read back.
 

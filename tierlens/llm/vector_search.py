@@ -134,16 +134,16 @@ def _search(k: int):
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """The ``k`` best scores of every query among all other vectors.
 
-    ``vectors`` needs ``vec_id`` (unique, not null) and ``embedding``. Scores
-    are inner products of components floor(64 * x), exact while they stay below
-    2^47. Null vectors and those with null or non-finite components take no
-    part; vectors are compared only with those of equal length. Ties go to
-    smaller ids; a query with fewer than ``k`` others gets them all.
+    ``vectors`` needs ``vec_id`` (unique) and ``embedding``. Scores are inner
+    products of components floor(64 * x), exact while they stay below 2^47. Null
+    vectors, those with null or non-finite components and rows without an id
+    take no part; vectors are compared only with those of equal length. Ties go
+    to smaller ids; a query with fewer than ``k`` others gets them all.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
     """
     usable = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), quantised(F.col("embedding")).alias("vector"), is_query.alias("asks"))
-    usable = written(usable.where("size(vector) > 0").withColumn("size", F.size("vector")), "quantised-vectors")
+    usable = written(usable.where("vec_id is not null and size(vector) > 0").withColumn("size", F.size("vector")), "quantised-vectors")
     n, asking = usable.agg(F.count("*"), F.count_if("asks")).first()
     shards, blocks = -(-n // SHARD_VECTORS) or 1, -(-asking // QUERIES_PER_BLOCK) or 1
     runs = -(-shards // SHARDS_PER_RUN)
