@@ -13,8 +13,10 @@ similarity is at least 0.75. No linked pair is lost:
    |x| - ceil(0.75 |x|) + 1 rarest shingles. Documents sharing such a shingle
    form neighbourhoods, kept as stars around the smallest id.
 3. *Signature trees join each block of neighbourhoods* (``signature_tree``).
-   A neighbourhood too large for one task is cut into chunks, and every pair of
-   chunks gets a task, so a very large family of copies stays complete.
+   A neighbourhood too large for one task is cut into chunks that share a few
+   pivots, which ties near copies together over all chunks. Only documents
+   outside the largest component found this way are then taken to the other
+   chunks, so a very large family costs no work on pairs within it.
 4. Components of the links that are left, joined back to all documents. Exact
    copies of a set are represented by their smallest id throughout.
 """
@@ -37,6 +39,7 @@ from tierlens.llm.wordhash import mix, shingle_sets
 SHINGLE_WORDS = 5
 PERCENT = 75
 BLOCK_DOCUMENTS = 1024
+PIVOTS = 16
 
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -172,7 +175,7 @@ def _link_block(table: pa.Table) -> pa.Table:
     table = table.sort_by([("family", "ascending"), ("doc_id", "ascending")])
     ids = table.column("doc_id").to_pylist()
     sets = [np.frombuffer(s, dtype=np.uint64) for s in table.column("shingles").to_pylist()]
-    links = [(ids[i], ids[j]) for i, j in spanning_links(sets, PERCENT)]
+    links = [(ids[i], ids[j]) for i, j in spanning_links(sets, PERCENT, table.column("component").to_pylist())]
     a, b = zip(*links) if links else ((), ())
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
@@ -188,34 +191,65 @@ def _families(sets: DataFrame) -> DataFrame:
     return connected_components(stars).select(F.col("id").alias("doc_id"), F.col("component").alias("family"))
 
 
-def _blocks(families: DataFrame) -> DataFrame:
-    """``doc_id``, ``family`` and ``block``: any two documents of a family meet in some block."""
+def _first_blocks(families: DataFrame) -> DataFrame:
+    """``doc_id``, ``family``, ``component`` and ``block``: small families whole, large ones in chunks.
+
+    About :data:`PIVOTS` documents of a large family are in all of its chunks.
+    """
     sized = families.groupBy("family").agg(F.count("*").alias("n"))
     small_blocks = F.lit(max(1, families.count() // BLOCK_DOCUMENTS))
     chunks = F.ceil(F.col("n") / BLOCK_DOCUMENTS)
-    own = F.pmod(F.xxhash64("doc_id"), chunks)
-    other = F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1))
+    pivot = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("n")) < PIVOTS
+    chunk = F.when(pivot, F.sequence(F.lit(0).cast("long"), chunks - 1)).otherwise(F.array(F.pmod(F.xxhash64("doc_id"), chunks)))
+    large = chunks > 1
     return (
         families.join(sized, "family")
-        .select("doc_id", "family", chunks.alias("chunks"), own.alias("own"), other.alias("other"))
+        .select("doc_id", "family", large.alias("large"), F.explode(F.when(large, chunk).otherwise(F.array(F.lit(-1).cast("long")))).alias("i"))
         .select(
             "doc_id",
             "family",
-            F.when(F.col("chunks") == 1, F.struct(F.pmod(F.xxhash64("family"), small_blocks).alias("at"), F.lit(-1).cast("long").alias("i"), F.lit(-1).cast("long").alias("j")))
-            .otherwise(F.struct(F.col("family").alias("at"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-            .alias("block"),
+            F.col("doc_id").alias("component"),
+            F.struct(F.when(F.col("large"), F.col("family")).otherwise(F.pmod(F.xxhash64("family"), small_blocks)).alias("at"), "i", F.lit(-1).cast("long").alias("j")).alias("block"),
         )
     )
 
 
+def _blocks_between(families: DataFrame, components: DataFrame) -> DataFrame:
+    """Blocks for large families that the first ones left in several components.
+
+    Documents outside a family's largest component meet all of the family; those
+    inside it don't meet each other again.
+    """
+    placed = families.join(components, F.col("doc_id") == F.col("id"), "left").select("doc_id", "family", F.coalesce("component", "doc_id").alias("component"))
+    parts = placed.groupBy("family", "component").agg(F.count("*").alias("n"))
+    split = (
+        parts.groupBy("family").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"))
+        .where((F.col("n") > BLOCK_DOCUMENTS) & (F.col("n") > F.col("main.n")))
+        .select("family", F.col("main.component").alias("main"), F.ceil((F.col("n") - F.col("main.n")) / BLOCK_DOCUMENTS).alias("rest_chunks"), F.ceil(F.col("main.n") / BLOCK_DOCUMENTS).alias("main_chunks"))
+    )
+    inside, rest, main = F.col("component") == F.col("main"), F.col("rest_chunks"), F.col("main_chunks")
+    own = F.when(inside, rest + F.pmod(F.xxhash64("doc_id"), main)).otherwise(F.pmod(F.xxhash64("doc_id"), rest))
+    others = F.sequence(F.lit(0).cast("long"), F.when(inside, rest).otherwise(rest + main) - 1)
+    return (
+        placed.join(split, "family")
+        .select("doc_id", "family", "component", own.alias("own"), F.explode(others).alias("other"))
+        .select("doc_id", "family", "component", F.struct(F.col("family").alias("at"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).alias("block"))
+    )
+
+
+def _links(blocks: DataFrame, sets: DataFrame) -> DataFrame:
+    return blocks.join(sets.select("doc_id", "shingles"), "doc_id").groupBy("block").applyInArrow(_link_block, "a long, b long")
+
+
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Rows
-    without an id are left out, repeated rows are returned as often as they come. ``component_id`` is the smallest id reachable over links. A
-    text of fewer than five words has its whole word sequence as its only
-    shingle; null texts and texts without words have none and link with
-    nothing. An empty table gives an empty result.
+    without an id are left out, repeated rows are returned as often as they
+    come. ``component_id`` is the smallest id reachable over links. A text of
+    fewer than five words has its whole word sequence as its only shingle; null
+    texts and texts without words have none and link with nothing. An empty
+    table gives an empty result.
     """
     spark = docs.sparkSession
     ranges = partitions(spark)
@@ -230,9 +264,12 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     alive = alive.join(distinct, "set_key").select("doc_id")
     sets = written(texts.join(alive, "doc_id").select("doc_id", "text").mapInArrow(_sets_of, "doc_id long, shingles binary"), "shingle-sets")
 
-    blocks = _blocks(_families(sets))
-    links = blocks.join(sets.select("doc_id", "shingles"), "doc_id").groupBy("block").applyInArrow(_link_block, "a long, b long")
-    components = connected_components(links)
+    families = _families(sets)
+    components = connected_components(_links(_first_blocks(families), sets))
+    between = _blocks_between(families, components)
+    if not between.isEmpty():
+        stars = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
+        components = connected_components(stars.union(_links(between, sets)))
     by_set = distinct.join(components, distinct["doc_id"] == components["id"], "left").select("set_key", F.coalesce("component", "doc_id").alias("component_id"))
     return members.join(by_set, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 

@@ -94,16 +94,22 @@ def common_members(a: np.ndarray, b: np.ndarray) -> int:
     return int((b[at] == a).sum()) if len(b) else 0
 
 
-def spanning_links(sets: Sequence[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+def spanning_links(sets: Sequence[np.ndarray], percent: int, known: Sequence[int] | None = None) -> Iterator[tuple[int, int]]:
     """Links that connect exactly the sets connected by pairs of enough similarity.
 
     A pair links when 100 * intersection >= percent * union. Pairs already
     connected through others are skipped, so at most ``len(sets) - 1`` links
-    come out, however many pairs are similar.
+    come out, however many pairs are similar. Sets with equal numbers in
+    ``known`` count as connected from the start.
     """
     groups = UnionFind(len(sets))
+    first: dict[int, int] = {}
+    for i, group in enumerate(known if known is not None else ()):
+        groups.join(i, first.setdefault(group, i))
     for left, right in SignatureTree(sets).candidates(percent) if len(sets) > 1 else ():
-        for i, j in zip(left.tolist(), right.tolist()):
+        root = np.array([groups.root(i) for i in range(len(sets))])
+        apart = root[left] != root[right]
+        for i, j in zip(left[apart].tolist(), right[apart].tolist()):
             if groups.root(i) != groups.root(j):
                 common = common_members(sets[i], sets[j])
                 if 100 * common >= percent * (len(sets[i]) + len(sets[j]) - common):
