@@ -11,8 +11,10 @@ also starts in a document with a smaller id. Two steps find these windows:
 2. *Extension.* Around anchors that several documents share, all 50-word windows
    are hashed in full and the smallest document of each is found.
 
-Hashes travel in ranges, one packed row per batch and range, so a passage that
-very many documents share is spread over all ranges.
+Hashes travel in ranges, one packed row per batch and range. Of documents in one
+batch that share a hash, only the smallest sends it; the others' matches are
+certain already and travel by document. So a passage that very many documents
+share reaches the task of its hash once per batch, not once per document.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ PERIOD = 31
 COVER = (1, 5, 11, 24, 25, 27)  # every difference modulo 31 occurs between two of these
 ANCHOR_WORDS = WINDOW_WORDS - PERIOD + 1
 
-PACKED = "range int, hashes binary, owners binary, places binary, ids binary"
+PACKED = "range int, hashes binary, owners binary, places binary, ids binary, matched binary"
 ENTRY = np.dtype([("doc_id", "i8"), ("place", "u4")])
 _ON_COVER = np.isin(np.arange(PERIOD), COVER)
 
@@ -42,24 +44,52 @@ def cover_positions(n: int) -> np.ndarray:
     return np.flatnonzero(np.resize(_ON_COVER, n)) if n > 0 else np.zeros(0, dtype=np.int64)
 
 
-def _pack(ids: np.ndarray, found: list[tuple[int, np.ndarray, np.ndarray]], ranges: int, dtype) -> Iterator[pa.RecordBatch]:
-    """One row per hash range of (document number, places, hashes) triples."""
+def _by_bucket(entries: np.ndarray, buckets: int) -> dict[int, bytes]:
+    """:data:`ENTRY` records of each bucket of documents."""
+    bucket = (mix(entries["doc_id"].astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    own, at = np.unique(bucket[order], return_index=True)
+    return {int(i): e.tobytes() for i, e in zip(own, np.split(entries[order], at[1:]))} if len(own) else {}
+
+
+def _entries(docs: np.ndarray, places: np.ndarray) -> np.ndarray:
+    out = np.empty(len(docs), dtype=ENTRY)
+    out["doc_id"], out["place"] = docs, places
+    return out
+
+
+def _pack(ids: np.ndarray, found: list[tuple[int, np.ndarray, np.ndarray]], ranges: int, dtype, later_only: bool) -> Iterator[pa.RecordBatch]:
+    """One row per hash range of (document number, places, hashes) triples.
+
+    ``matched`` holds the matches within the batch, by bucket of documents.
+    """
     found = [x for x in found if len(x[1])]
     if not found:
         return
     owner = np.repeat(np.array([i for i, _, _ in found], dtype=np.uint16), [len(p) for _, p, _ in found])
     place = np.concatenate([p for _, p, _ in found]).astype(np.uint32)
     values = np.concatenate([h for _, _, h in found])
+
+    order = np.lexsort((ids[owner], values))
+    owner, place, values = owner[order], place[order], values[order]
+    docs = ids[owner].astype(np.int64)
+    start = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))
+    size = np.diff(np.concatenate((start, [len(values)])))
+    later = docs > np.repeat(docs[start], size)
+    sure = later if later_only else np.repeat(later[start + size - 1], size)
+    matched = _by_bucket(_entries(docs[sure], place[sure]), ranges)
+    owner, place, values = owner[~later], place[~later], values[~later]
+
+    # sorted by value, and so by range
     part = ((values >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-    order = np.argsort(part, kind="stable")
-    at = np.searchsorted(part[order], np.arange(ranges + 1, dtype=np.uint64))
+    at = np.searchsorted(part, np.arange(ranges + 1, dtype=np.uint64))
     rows = []
-    for r in np.flatnonzero(np.diff(at)):
-        own = order[at[r] : at[r + 1]]
-        docs, local = np.unique(owner[own], return_inverse=True)
-        rows.append((int(r), values[own].astype(dtype).tobytes(), local.astype(np.uint16).tobytes(), place[own].tobytes(), ids[docs].astype(np.int64).tobytes()))
-    types = (pa.int32(), *[pa.binary()] * 4)
-    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["range", "hashes", "owners", "places", "ids"])
+    for r in sorted({*np.flatnonzero(np.diff(at)).tolist(), *matched}):
+        own = slice(at[r], at[r + 1])
+        used, local = np.unique(owner[own], return_inverse=True)
+        rows.append((r, values[own].astype(dtype).tobytes(), local.astype(np.uint16).tobytes(), place[own].tobytes(), ids[used].astype(np.int64).tobytes(), matched.get(r, b"")))
+    types = (pa.int32(), *[pa.binary()] * 5)
+    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["range", "hashes", "owners", "places", "ids", "matched"])
 
 
 def _anchors(ranges: int):
@@ -72,7 +102,7 @@ def _anchors(ranges: int):
                     places = cover_positions(b - a - ANCHOR_WORDS + 1)
                     found.append((i, places, windows(words[a:b], ANCHOR_WORDS)[places]))
             # the low half tells anchors of one range apart well enough: step 2 is exact
-            yield from _pack(part.column("doc_id").to_numpy(), found, ranges, np.uint32)
+            yield from _pack(part.column("doc_id").to_numpy(), found, ranges, np.uint32, later_only=False)
 
     return pack
 
@@ -94,7 +124,7 @@ def _near_anchors(ranges: int):
                 np.add.at(held, anchors + 1, -1)
                 places = np.flatnonzero(np.cumsum(held)[: b - a - WINDOW_WORDS + 1])
                 found.append((i, places, windows(words[a:b], WINDOW_WORDS)[places]))
-            yield from _pack(part.column("doc_id").to_numpy(), found, ranges, np.uint64)
+            yield from _pack(part.column("doc_id").to_numpy(), found, ranges, np.uint64, later_only=True)
 
     return pack
 
@@ -114,18 +144,15 @@ def _matches(dtype, later_only: bool, buckets: int):
         places = np.frombuffer(b"".join(table.column("places").to_pylist()), dtype=np.uint32)
         order = np.argsort(hashes)
         hashes, docs, places = hashes[order], docs[order], places[order]
-        start = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
-        size = np.diff(np.concatenate((start, [len(hashes)])))
-        least = np.repeat(np.minimum.reduceat(docs, start), size)
-        hit = docs > least if later_only else least < np.repeat(np.maximum.reduceat(docs, start), size)
-        docs, places = docs[hit], places[hit]
-        places_of = np.empty(len(docs), dtype=ENTRY)
-        places_of["doc_id"], places_of["place"] = docs, places
-        bucket = (mix(docs.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-        order = np.lexsort((docs, bucket))
-        own, at = np.unique(bucket[order], return_index=True)
-        found = [e.tobytes() for e in np.split(places_of[order], at[1:])] if len(own) else []
-        return pa.table({"bucket": pa.array(own, pa.int32()), "entries": pa.array(found, pa.binary())})
+        if len(hashes):
+            start = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
+            size = np.diff(np.concatenate((start, [len(hashes)])))
+            least = np.repeat(np.minimum.reduceat(docs, start), size)
+            hit = docs > least if later_only else least < np.repeat(np.maximum.reduceat(docs, start), size)
+            docs, places = docs[hit], places[hit]
+        matched = np.frombuffer(b"".join(table.column("matched").to_pylist()), dtype=ENTRY)
+        found = _by_bucket(np.concatenate((_entries(docs, places), matched)), buckets)
+        return pa.table({"bucket": pa.array(list(found), pa.int32()), "entries": pa.array(list(found.values()), pa.binary())})
 
     return match
 
