@@ -9,6 +9,8 @@ similarity is at least 0.75. No linked pair is lost:
    quarter of |x| lies in that half and in another document's half. Counting
    shingles by hash range finds the documents for which this holds; usually most
    of the corpus leaves here, having sent only half its shingles as 4-byte values.
+   Shingles that several documents of one batch share are counted there and sent
+   once, so a very common shingle doesn't fill the task of its range.
 2. *Rare shingles place the rest.* Two linked sets share one of their
    |x| - ceil(0.75 |x|) + 1 rarest shingles. Documents sharing such a shingle
    form neighbourhoods, kept as stars around the smallest id.
@@ -27,6 +29,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,12 +58,16 @@ def _set_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.binary())], names=["doc_id", "n_shingles", "set_key"])
 
 
-def _by_range(docs: np.ndarray, sets: list[np.ndarray], ranges: int, narrow: bool) -> Iterator[pa.RecordBatch]:
+def _flat(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All shingles of many sets, and the number of the set that each belongs to."""
+    values = np.concatenate([np.zeros(0, dtype=np.uint64), *sets])
+    return values, np.repeat(np.arange(len(sets), dtype=np.uint16), [len(s) for s in sets])
+
+
+def _by_range(docs: np.ndarray, values: np.ndarray, owner: np.ndarray, ranges: int, narrow: bool) -> Iterator[pa.RecordBatch]:
     """Shingles of many sets, one row per hash range: values, set numbers and document columns as bytes."""
-    if not sets or not sum(map(len, sets)):
+    if not len(values):
         return
-    values = np.concatenate(sets)
-    owner = np.repeat(np.arange(len(sets), dtype=np.uint16), [len(s) for s in sets])
     part = ((values >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
     order = np.argsort(part, kind="stable")
     at = np.searchsorted(part[order], np.arange(ranges + 1, dtype=np.uint64))
@@ -70,20 +77,35 @@ def _by_range(docs: np.ndarray, sets: list[np.ndarray], ranges: int, narrow: boo
         used, local = np.unique(owner[own], return_inverse=True)
         packed = (values[own] & _LOW).astype(np.uint32) if narrow else values[own]
         rows.append((int(r), packed.tobytes(), local.astype(np.uint16).tobytes(), docs[used].astype(np.int64).tobytes()))
-    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))], names=["range", "shingles", "owners", "docs"])
+    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), PACKED_TYPES)], names=["range", "shingles", "owners", "docs"])
 
 
 PACKED = "range int, shingles binary, owners binary, docs binary"
+PACKED_TYPES = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
 COUNT = np.dtype([("doc_id", "i8"), ("shared", "i4")])
 ENTRY = np.dtype([("doc_id", "i8"), ("size", "i8"), ("count", "i8"), ("shingle", "u8")])
+NOBODY = np.iinfo(np.int64).min  # stands for documents whose shared shingles are counted already
 
 
 def _pack_halves(ranges: int):
+    """Halves of the sets by range. Rows without ``shingles`` hold counts from within a batch, as :data:`COUNT` records in ``docs``."""
+
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _slices_with_sets(batches):
             once = {s.tobytes(): i for i, s in reversed(list(enumerate(sets)))}
             keep = sorted(once.values())
-            yield from _by_range(ids[keep], [sets[i][: (len(sets[i]) + 1) // 2] for i in keep], ranges, narrow=True)
+            values, owner = _flat([sets[i][: (len(sets[i]) + 1) // 2] for i in keep])
+            distinct, which, held = np.unique(values, return_inverse=True, return_counts=True)
+            common, several = held[which] > 1, distinct[held > 1]
+            owners = np.concatenate((owner[~common], np.full(len(several), len(keep), dtype=np.uint16)))
+            yield from _by_range(np.append(ids[keep], NOBODY), np.concatenate((values[~common], several)), owners, ranges, narrow=True)
+
+            shared = np.bincount(owner[common], minlength=len(keep))
+            counts = np.empty(np.count_nonzero(shared), dtype=COUNT)
+            counts["doc_id"], counts["shared"] = ids[keep][shared > 0], shared[shared > 0]
+            counts = _by_bucket(counts, ranges)
+            none = pa.nulls(counts.num_rows, pa.binary())
+            yield pa.RecordBatch.from_arrays([counts["bucket"].combine_chunks(), none, none, counts["entries"].combine_chunks()], names=["range", "shingles", "owners", "docs"])
 
     return pack
 
@@ -93,14 +115,14 @@ def _pack_sets(ranges: int):
         for part in text_slices(batches, "shingles"):
             sets = [np.frombuffer(s, dtype=np.uint64) for s in part.column("shingles").to_pylist()]
             docs = np.stack((part.column("doc_id").to_numpy(), [len(s) for s in sets]), axis=1)
-            yield from _by_range(docs, sets, ranges, narrow=False)
+            yield from _by_range(docs, *_flat(sets), ranges, narrow=False)
 
     return pack
 
 
 def _shared(table: pa.Table, dtype, columns: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document columns, shingle and count of every shingle that several documents of a range hold."""
-    values, docs = [], []
+    values, docs = [np.zeros(0, dtype=dtype)], [np.zeros((0, columns), dtype=np.int64)]
     for s, o, i in zip(*(table.column(c).to_pylist() for c in ("shingles", "owners", "docs"))):
         values.append(np.frombuffer(s, dtype=dtype))
         docs.append(np.frombuffer(i, dtype=np.int64).reshape(-1, columns)[np.frombuffer(o, dtype=np.uint16)])
@@ -127,10 +149,12 @@ def _count_shared(buckets: int):
     """How many shingles of a range each document shares, as :data:`COUNT` records."""
 
     def counted(table: pa.Table) -> pa.Table:
-        ids, n = np.unique(_shared(table, np.uint32, 1)[0], return_counts=True)
+        packed = pc.is_valid(table["shingles"])
+        known = np.frombuffer(b"".join(table.filter(pc.invert(packed))["docs"].to_pylist()), dtype=COUNT)
+        ids, n = np.unique(_shared(table.filter(packed), np.uint32, 1)[0], return_counts=True)
         entries = np.empty(len(ids), dtype=COUNT)
         entries["doc_id"], entries["shared"] = ids, n
-        return _by_bucket(entries, buckets)
+        return _by_bucket(np.concatenate((entries[ids != NOBODY], known)), buckets)
 
     return counted
 
