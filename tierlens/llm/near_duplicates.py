@@ -290,10 +290,9 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
 
     families = _families(sets)
     components = connected_components(_links(_first_blocks(families), sets))
-    between = _blocks_between(families, components)
+    between = _links(_blocks_between(families, components), sets).checkpoint()
     if not between.isEmpty():
-        stars = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
-        components = connected_components(stars.union(_links(between, sets)))
+        components = connected_components(between.union(components.select("id", "component")))
     by_set = distinct.join(components, distinct["doc_id"] == components["id"], "left").select("set_key", F.coalesce("component", "doc_id").alias("component_id"))
     return members.join(by_set, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
