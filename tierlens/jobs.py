@@ -38,7 +38,7 @@ from tierlens.operators.versions import PUBLICATION_COLUMNS
 
 RANGE = DateRange.of(DEFAULT_START, DEFAULT_END)
 WINDOW = DateRange.of(*DEFAULT_SPINE)
-GROUP_POSITIONS = 37  # three seasons and a day: shorter group series are not fitted
+LONG_SERIES = 37  # positions of a long group series: three seasons and a day
 
 
 def _tables(spark: SparkSession, root: str) -> Tables:
@@ -365,13 +365,12 @@ def forecast_accuracy_report_job(spark: SparkSession, root: str) -> DataFrame:
     return forecasting.tier_forecast_accuracy(_tables(spark, root))
 
 
-def group_forecast_job(spark: SparkSession, root: str) -> DataFrame:
-    """Rounded 30-step forecasts of every publication group's daily series, with the fitted coefficients."""
+def _group_forecasts(spark, root, **fitting):
     t = _tables(spark, root)
     path = fresh_dir(spark, "group-series")
     write_parquet(daily_group_series(t.publications, t.groups, RANGE), path)
     s = spark.read.parquet(path)  # publications are scanned once; the fits and their dates read the series
-    models = fit_models(s, ["group_id"], min_obs=GROUP_POSITIONS - SEASON - 1)
+    models = fit_models(s, ["group_id"], **fitting)
     path = fresh_dir(spark, "group-models")
     write_parquet(models, path)
     models = spark.read.parquet(path)  # rows and coefficients come from one fit
@@ -379,6 +378,16 @@ def group_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     return rows.join(models.select("group_id", F.col("nobs").alias("days"), *PARAM_NAMES), "group_id")
 
 
+def group_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rounded 30-step forecasts of every publication group's daily series, with the fitted coefficients."""
+    return _group_forecasts(spark, root)
+
+
+def long_group_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    """The same forecasts for groups with at least 37 days; shorter series are ``too_short``."""
+    return _group_forecasts(spark, root, min_obs=LONG_SERIES - SEASON - 1)
+
+
 # -- reviews --------------------------------------------------------------------
 
 
