@@ -1,10 +1,10 @@
 """Secrets in texts: known credential shapes, and strings no dictionary explains.
 
 Fixed patterns find assignments to secret-like names, access keys and long
-hexadecimal strings. They miss secrets of other shapes, so long strings that
-follow a sensitive word are also measured: the compressor is primed with common
-code identifiers, then compresses the surrounding text with and without the
-string. Ordinary names cost a few bytes more; random keys cost nearly their own
+hexadecimal strings. They miss secrets of other shapes, so strings of eight
+characters or more that follow a sensitive word are also measured: the compressor is
+primed with common code identifiers, then compresses the surrounding text with
+and without the string. Ordinary names cost a few bytes more; random keys cost nearly their own
 length, and are reported.
 """
 
@@ -26,7 +26,7 @@ ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
-SENSITIVE = re.compile(r"""(?ai:credential|private|bearer|authorization|session|signature|certificate|encryption|key|salt)[^\n]{0,24}?[\s:="'(]([A-Za-z0-9+/_=-]{20,})""")
+SENSITIVE = re.compile(r"""(?ai:password|passwd|secret|token|api_?key|credential|private|bearer|authorization|session|signature|certificate|encryption|key|salt)[^\n]{0,24}?[\s:="'(>]([A-Za-z0-9+/_=-]{8,})""")
 SURROUNDING = 200
 NOVEL_SHARE = 0.7
 
@@ -41,9 +41,18 @@ function default string integer boolean number object array value index length e
 get_user_by_id set_session_token create_connection_pool load_configuration_file parse_request_headers
 getUserAuthenticationProvider setConnectionTimeoutMilliseconds createDefaultConfigurationManager
 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 ------------------------ ================
+-----BEGIN RSA PRIVATE KEY----- -----END RSA PRIVATE KEY----- -----BEGIN CERTIFICATE----- -----END CERTIFICATE-----
 ________________________ https://www.example.com/documentation/index.html /usr/local/share/application
 """
 
+# Ordinary text put before short surroundings, so that the compressor knows how common each letter is.
+ORDINARY = """
+The quick answer is that most people walk home before dark, although some of them would rather wait
+for a bus. Every morning Julia buys fresh bread, six eggs and a jar of honey at the market; on Fridays
+she also looks for fish. Nobody knew exactly why the old bridge had been closed, but heavy rain and
+frozen ground must have damaged its pillars. "Give me just five more minutes," he said, laughing.
+"""
+
 
 class NoveltyMeter:
     """Marginal compressed bytes of a string after its surroundings and the identifiers."""
@@ -53,10 +62,10 @@ class NoveltyMeter:
         self.compressor = zstandard.ZstdCompressor(level=9, dict_data=dictionary, write_content_size=False)
 
     def share(self, before: str, candidate: str, after: str) -> float:
-        """Bytes that ``candidate`` adds, as a share of its own length."""
-        around = (before + "\n" + after + "\n").encode()
+        """Bytes that ``candidate`` adds, as a share of its own length; one byte is free, as sizes are whole bytes."""
+        around = (ORDINARY + before + "\n" + after + "\n").encode()
         own = candidate.encode()
-        return (len(self.compressor.compress(around + own)) - len(self.compressor.compress(around))) / len(own)
+        return (len(self.compressor.compress(around + own)) - len(self.compressor.compress(around)) - 1) / len(own)
 
 
 def find_secrets(text: str, meter: NoveltyMeter) -> list[tuple[int, int, str]]:
