@@ -1,8 +1,8 @@
 """Secrets in texts: known credential shapes, and strings no dictionary explains.
 
 Fixed patterns find assignments to secret-like names, access keys and long
-hexadecimal strings. They miss secrets of other shapes, so strings of eight
-characters or more that follow a sensitive word are also measured: the compressor is
+hexadecimal strings. They miss secrets of other shapes, so every string of eight
+characters or more near a sensitive word is also measured: the compressor is
 primed with common code identifiers, then compresses the surrounding text with
 and without the string. Ordinary names cost a few bytes more; random keys cost nearly their own
 length, and are reported.
@@ -26,7 +26,9 @@ ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
-SENSITIVE = re.compile(r"""(?ai:password|passwd|secret|token|api_?key|credential|private|bearer|authorization|session|signature|certificate|encryption|key|salt)[^\n]{0,24}?[\s:="'(>]([A-Za-z0-9+/_=-]{8,})""")
+SENSITIVE = re.compile(r"(?ai:password|passwd|secret|token|api_?key|credential|private|bearer|authorization|session|signature|certificate|encryption|key|salt)")
+CANDIDATE = re.compile(r"(?:[A-Za-z0-9+/_]|-(?!-)){8,}={0,2}")  # two hyphens are a border line
+NEAR = 100  # characters between a sensitive word and a string, on either side
 SURROUNDING = 200
 NOVEL_SHARE = 0.7
 
@@ -68,17 +70,30 @@ class NoveltyMeter:
         return (len(self.compressor.compress(around + own)) - len(self.compressor.compress(around)) - 1) / len(own)
 
 
+def _novel(text: str, known: list[tuple[int, int, str]], meter: NoveltyMeter) -> list[tuple[int, int, str]]:
+    """Novel strings near a sensitive word or near the last such string, outside the ``known`` finds."""
+    words = [m.span() for m in SENSITIVE.finditer(text)]
+    found, word, find, reach, covered = [], 0, 0, -1, 0
+    for m in CANDIDATE.finditer(text) if words else ():
+        a, b = m.span()
+        while word < len(words) and words[word][0] <= b + NEAR:
+            reach = max(reach, words[word][1] + NEAR)
+            word += 1
+        while find < len(known) and known[find][0] < b:
+            covered = max(covered, known[find][1])
+            find += 1
+        if a <= reach and covered <= a and meter.share(text[max(0, a - SURROUNDING) : a], m[0], text[b : b + SURROUNDING]) >= NOVEL_SHARE:
+            found.append((a, b, "novel"))
+            reach = max(reach, b + NEAR)  # the next line of a key block
+    return found
+
+
 def find_secrets(text: str, meter: NoveltyMeter) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of every find in code points, by start, then kind."""
     spans = [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 8]
     spans += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text) if m.end() - m.start() >= 16]
     spans += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
-    known = sorted(spans)
-    for m in SENSITIVE.finditer(text):
-        a, b = m.span(1)
-        if all(b <= s or e <= a for s, e, _ in known) and meter.share(text[max(0, a - SURROUNDING) : a], m[1], text[b : b + SURROUNDING]) >= NOVEL_SHARE:
-            spans.append((a, b, "novel"))
-    return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
+    return sorted(spans + _novel(text, sorted(spans), meter), key=lambda s: (s[0], KINDS.index(s[2])))
 
 
 def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
