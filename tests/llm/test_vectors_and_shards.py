@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from tierlens.llm.jobs import shard_documents
 from tierlens.llm.sharding import fill_table, place_rows
 from tierlens.llm.vector_search import nearest_vectors
 
@@ -43,3 +44,11 @@ def test_rows_keep_their_columns_and_equal_keys_meet(spark):
     assert placed.columns == ["id", "key", "slot", "shard"] and [r[0] for r in got] == [1, 2, 3, 3]
     assert got[0][2:] == got[1][2:] and got[2] == got[3]
     assert place_rows(rows.limit(0), F.col("key"), ["one"], 31).count() == 0
+
+
+def test_sharded_documents_keep_all_columns(spark, tmp_path):
+    docs = [(1, "some text", "en", "a", 9), (2, None, None, "b", None)]
+    spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    placed = shard_documents(spark, str(tmp_path))
+    assert placed.columns == ["doc_id", "text", "lang", "source", "n_chars", "slot", "shard"]
+    assert sorted(tuple(r)[:5] for r in placed.collect()) == docs

@@ -84,6 +84,5 @@ def search_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The slot and the shard, of 64, that hold each document."""
-    docs = read_corpus_table(spark, root, "documents").select("doc_id", "source", "n_chars")
-    return sharding.place_rows(docs, F.col("doc_id"), [f"shard-{i:02d}" for i in range(64)])
+    """Every document, all columns, with its slot and its shard, of 64."""
+    return sharding.place_rows(read_corpus_table(spark, root, "documents"), F.col("doc_id"), [f"shard-{i:02d}" for i in range(64)])
