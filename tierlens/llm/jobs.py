@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlens.llm import exact_dedup, language, mixing, near_duplicates, packing, quality, repeated_passages, secrets, sharding, vector_search
+from tierlens.llm import context_tree, exact_dedup, fill_middle, language, mixing, near_duplicates, packing, quality, repeated_passages, secrets, sharding, spelling, vector_search
 from tierlens.llm.tables import read_corpus_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -86,3 +86,20 @@ def search_vectors(spark: SparkSession, root: str) -> DataFrame:
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document, all columns, with its slot and its shard, of 64."""
     return sharding.place_rows(read_corpus_table(spark, root, "documents"), F.col("doc_id"), [f"shard-{i:02d}" for i in range(64)])
+
+
+def score_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document's text; one fold in seven is held out from learning."""
+    docs = read_corpus_table(spark, root, "documents")
+    scored = context_tree.score_texts(docs, fold_of(F.col("doc_id"), 7) != 2)
+    return scored.withColumn("held_out", fold_of(F.col("doc_id"), 7) == 2).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes", "bits_per_byte")
+
+
+def group_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """The words of all documents, each with the common word it is a variant of."""
+    return spelling.spelling_variants(spelling.count_words(read_corpus_table(spark, root, "documents")))
+
+
+def fill_in_middle(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, by checksums."""
+    return fill_middle.example_digest(fill_middle.fill_in_middle(read_corpus_table(spark, root, "documents")))
