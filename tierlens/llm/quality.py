@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlens.llm.tables import text_slices
+from tierlens.llm.tables import ids_and_texts, text_slices
 from tierlens.llm.wordhash import utf8_buffer, word_hashes
 
 PASSAGE_WORDS = 64
@@ -25,6 +25,7 @@ WORD_BUCKETS = 32
 HIDDEN = 24
 TRAINING_DOCUMENTS = 4096
 THRESHOLD = 0.3
+UNLEARNT = 0.5
 SEED = 5
 
 # Byte classes: lower case, upper case, digits, blanks, line ends, bytes beyond
@@ -167,25 +168,33 @@ def _train(table: pa.Table) -> pa.Table:
 def train_quality_model(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> bytes:
     """Fit the model on at most ``most`` labelled documents, drawn by a hash of their id.
 
-    ``labels`` needs ``doc_id`` and ``quality`` (1 good, 0 bad; null is left
-    out). At least one labelled document must exist in ``docs``.
+    ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and
+    ``quality`` (1 good, 0 bad; null is left out); other columns are ignored.
+    Without any labelled document the model is empty and scores every text
+    :data:`UNLEARNT`.
     """
     drawn = (
-        labels.where("quality is not null").select(F.col("doc_id").alias("_id"), F.col("quality").cast("int").alias("label"))
-        .orderBy(F.xxhash64("_id"), "_id").limit(most)
+        labels.where("quality is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("label"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     )
-    sample = docs.join(F.broadcast(drawn), F.col("doc_id") == F.col("_id")).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), "label")
+    sample = ids_and_texts(docs).join(F.broadcast(drawn), "doc_id").select("doc_id", "text", "label")
     model = sample.mapInArrow(_bags, "doc_id long, label int, bag binary").groupBy().applyInArrow(_train, "model binary").first()
-    if model is None:
-        raise ValueError("no labelled document to learn from")
-    return bytes(model["model"])
+    return bytes(model["model"]) if model else b""
+
+
+def _scorer(raw: bytes):
+    """A function from texts to their scores."""
+    if not raw:
+        return lambda texts: np.full(len(texts), UNLEARNT)
+    model = AttentionModel.from_bytes(raw)
+    return lambda texts: model.score(*encode_passages(texts))
 
 
 def _score(raw: bytes):
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = AttentionModel.from_bytes(raw)
+        scores = _scorer(raw)
         for part in text_slices(batches):
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(model.score(*encode_passages(part.column("text"))), pa.float64())], names=["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores(part.column("text")), pa.float64())], names=["doc_id", "score"])
 
     return score
 
@@ -194,7 +203,9 @@ def score_quality(docs: DataFrame, model: bytes, threshold: float = THRESHOLD) -
     """``doc_id``, ``score`` (0 to 1, higher is better) and ``predicted`` (0 or 1) of every row.
 
     Only ``text`` enters the score; null counts as empty, and empty texts are
-    scored like a passage without content.
+    scored like a passage without content. Texts of any length are read whole.
+    Repeated rows are returned as often as they come; an empty table gives an
+    empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return texts.mapInArrow(_score(model), "doc_id long, score double").withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -202,11 +213,11 @@ def score_quality(docs: DataFrame, model: bytes, threshold: float = THRESHOLD) -
 
 def _pass(raw: bytes, threshold: float):
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = AttentionModel.from_bytes(raw)
+        scores = _scorer(raw)
         for batch in batches:
-            scores = [model.score(*encode_passages(part.column("text"))) for part in text_slices([batch])]
-            if scores:
-                yield batch.filter(pa.array(np.concatenate(scores) >= threshold))
+            found = [scores(part.column("text")) for part in text_slices([batch])]
+            if found:
+                yield batch.filter(pa.array(np.concatenate(found) >= threshold))
 
     return keep
 
