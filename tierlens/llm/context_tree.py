@@ -24,24 +24,24 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierlens.llm.asks import KEYS_PER_RANGE, answered, distinct, in_ranges, looked_up, pack, pack_keys, ranges_for, summed, totals, unpack
 from tierlens.llm.tables import text_slices, written
 from tierlens.llm.wordhash import utf8_buffer, word_hashes
 
 DEPTH = 5  # a run of depth + 1 bytes must fit a signed 64-bit integer twice
 SLICE_BYTES = 32 << 20
-KEYS_PER_RANGE = 1 << 18
+BLOCK_BYTES = 2 << 20
 EDGE = 0xFF  # stands before and after a text; UTF-8 never uses this byte
 END_WORD = (1 << 62) - 1
 KINDS = ("bytes", "words")
 
 SLICES = "slice long, kind string, n_keys long, keys binary, counts binary, doc_ids binary, sizes binary, text binary"
-ASKS = "range long, slice long, keys binary, counts binary"
-ANSWERS = "slice long, kind string, keys binary, answers binary, tokens long, distinct long"
+ANSWERS = "slice long, keys binary, answers binary"
 SCORES = "doc_id long, n_bytes long, n_tokens long, n_known long, known_log10 double, score double"
 
 
@@ -76,39 +76,6 @@ def words_and_ends(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     return np.insert((words >> np.uint64(2)).view(np.int64), at[1:], END_WORD), at + np.arange(len(at))
 
 
-def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ascending distinct keys with their total counts."""
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else order
-    return keys[first], np.add.reduceat(counts, first) if len(keys) else counts
-
-
-def distinct(keys: np.ndarray, learns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ascending distinct keys below 2^62, and how often each comes where ``learns`` is 1."""
-    both = np.sort((keys << 1) | learns)
-    keys = both >> 1
-    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-    return keys[first], np.add.reduceat(both & 1, first)
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    return zstandard.compress(numbers.tobytes(), 1)
-
-
-def _unpack(raw: bytes, dtype=np.int64) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(raw), dtype=dtype)
-
-
-def _pack_keys(keys: np.ndarray) -> bytes:
-    """Ascending keys as compressed differences."""
-    return _pack(np.diff(keys, prepend=0))
-
-
-def _unpack_keys(raw: bytes) -> np.ndarray:
-    return np.cumsum(_unpack(raw))
-
-
 def _slices(depth: int):
     """Texts in compressed blocks, then the distinct keys of each slice of blocks."""
 
@@ -118,9 +85,9 @@ def _slices(depth: int):
 
         def asks() -> pa.RecordBatch:
             keys, counts = zip(*(summed(*map(np.concatenate, zip(*found[kind]))) for kind in KINDS))
-            return _rows(SLICES, {"slice": [number] * 2, "kind": KINDS, "n_keys": list(map(len, keys)), "keys": list(map(_pack_keys, keys)), "counts": list(map(_pack, counts))})
+            return _rows(SLICES, {"slice": [number] * 2, "kind": KINDS, "n_keys": list(map(len, keys)), "keys": list(map(pack_keys, keys)), "counts": list(map(pack, counts))})
 
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=BLOCK_BYTES):
             data, offsets = utf8_buffer(part.column("text"))
             if size and size + len(data) > SLICE_BYTES:
                 yield asks()
@@ -129,36 +96,13 @@ def _slices(depth: int):
             for kind, (keys, at) in zip(KINDS, (byte_runs(data, offsets, depth), words_and_ends(data, offsets))):
                 found[kind].append(distinct(keys, np.repeat(learns, np.diff(at))))
             size += len(data) + 1
-            yield _rows(SLICES, {"slice": [number], "doc_ids": [_pack(part.column("doc_id").to_numpy())], "sizes": [_pack(np.diff(offsets))], "text": [_pack(data)]})
+            yield _rows(SLICES, {"slice": [number], "doc_ids": [pack(part.column("doc_id").to_numpy())], "sizes": [pack(np.diff(offsets))], "text": [pack(data, 3)]})
         if size:
             yield asks()
 
     return cut
 
 
-def _deal(ranges: int, shift: int):
-    """The keys of a slice, one row per range; keys that differ only in the last ``shift`` bits stay together."""
-
-    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number, keys, counts in zip(*(batch.column(c).to_pylist() for c in ("slice", "keys", "counts"))):
-                keys, counts = _unpack_keys(keys), _unpack(counts)
-                part = (keys >> shift) % ranges
-                order = np.argsort(part, kind="stable")
-                used, at = np.unique(part[order], return_index=True)
-                pieces = np.split(order, at[1:])
-                yield _rows(ASKS, {"range": used, "slice": [number] * len(used), "keys": [_pack_keys(keys[p]) for p in pieces], "counts": [_pack(counts[p]) for p in pieces]})
-
-    return deal
-
-
-def _totals(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """The keys that each slice asks for, and all distinct keys with their counts."""
-    asked = [_unpack_keys(k) for k in table.column("keys").to_pylist()]
-    keys, counts = summed(np.concatenate(asked), np.concatenate([_unpack(c) for c in table.column("counts").to_pylist()]))
-    return asked, keys, counts
-
-
 def _bits(runs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each bit of the last bytes: the nodes at the greatest depth, and the bits that follow there."""
     for step in range(8):
@@ -167,7 +111,7 @@ def _bits(runs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _grow_leaves(table: pa.Table) -> pa.Table:
     """Nodes at the greatest depth with the number of zeros and ones that follow them."""
-    _, runs, counts = _totals(table)
+    _, runs, counts = totals(table)
     nodes, bits = map(np.concatenate, zip(*_bits(runs)))
     counts = np.tile(counts, 8)
     nodes, both = summed(nodes, counts + 1j * bits * counts)  # all and ones in one go, exact below 2^53
@@ -175,64 +119,32 @@ def _grow_leaves(table: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "zeros": both.real.astype(np.int64) - ones, "ones": ones})
 
 
-def _answer_words(table: pa.Table) -> pa.Table:
-    """Counts of the words of each slice; the range's totals stand in its first row."""
-    asked, keys, counts = _totals(table)
-    first = lambda value: [int(value)] + [0] * (len(asked) - 1)
-    answers = [_pack(counts[np.searchsorted(keys, own)].astype(np.float64)) for own in asked]
-    return pa.Table.from_batches([_rows(ANSWERS, {"slice": table.column("slice").to_pylist(), "kind": ["words"] * len(asked), "keys": table.column("keys").to_pylist(), "answers": answers, "tokens": first(counts.sum()), "distinct": first((counts > 0).sum())})])
-
-
 def _answer_runs(asks: pa.Table, leaves: pa.Table) -> pa.Table:
     """Log probability of the last byte of every run that a slice asks for."""
-    asked, runs, _ = _totals(asks)
+    asked, runs, _ = totals(asks)
     order = np.argsort(leaves.column("node").to_numpy())
     nodes, one = leaves.column("node").to_numpy()[order], leaves.column("one").to_numpy()[order]
     log10 = np.zeros(len(runs))
     for node, bit in _bits(runs):
         p = one[np.searchsorted(nodes, node)]
         log10 += np.log10(np.where(bit, p, 1 - p))
-    answers = [_pack(log10[np.searchsorted(runs, own)]) for own in asked]
-    return pa.Table.from_batches([_rows(ANSWERS, {"slice": asks.column("slice").to_pylist(), "kind": ["bytes"] * len(answers), "keys": asks.column("keys").to_pylist(), "answers": answers})])
-
-
-class Lookup:
-    """Values of known keys, by a table over the top bits of their products with a large odd number."""
-
-    FACTOR = np.int64(-7046029254386353131)
-
-    def __init__(self, keys: np.ndarray, values: np.ndarray):
-        self.shift = np.uint64(64 - max(1, 2 * len(keys)).bit_length())
-        slot = self._slot(keys)
-        order = np.argsort(slot, kind="stable")
-        self.keys, self.values = keys[order], values[order]
-        self.start = np.searchsorted(slot[order], np.arange(1 << (64 - int(self.shift))))
-
-    def _slot(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys * self.FACTOR).view(np.uint64) >> self.shift).view(np.int64)
-
-    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        at = self.start[self._slot(keys)]
-        other = np.flatnonzero(self.keys[at] != keys)
-        while len(other):
-            at[other] += 1
-            other = other[self.keys[at[other]] != keys[other]]
-        return self.values[at]
+    answers = [pack(log10[np.searchsorted(runs, own)]) for own in asked]
+    return pa.table({"slice": asks.column("slice"), "keys": asks.column("keys"), "answers": pa.array(answers, pa.binary())})
 
 
 def _score(depth: int):
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        found = answers.to_pylist()
-        known = {kind: Lookup(np.concatenate([_unpack_keys(a["keys"]) for a in found if a["kind"] == kind]), np.concatenate([_unpack(a["answers"], np.float64) for a in found if a["kind"] == kind])) for kind in KINDS}
+        words, runs = (answers.filter(pc.equal(answers["kind"], kind)) for kind in ("words", "bytes"))
+        count_of, log10_of = looked_up(words), looked_up(runs, np.float64)
         out = []
         for block in texts.to_pylist():
-            sizes = _unpack(block["sizes"])
-            data, offsets = _unpack(block["text"], np.uint8), np.concatenate(([0], np.cumsum(sizes)))
+            sizes = unpack(block["sizes"])
+            data, offsets = unpack(block["text"], np.uint8), np.concatenate(([0], np.cumsum(sizes)))
             runs, at = byte_runs(data, offsets, depth)
-            log10 = np.add.reduceat(known["bytes"][runs], at[:-1])
+            log10 = np.add.reduceat(log10_of[runs], at[:-1])
             words, at = words_and_ends(data, offsets)
-            count = known["words"][words]
-            out.append(_rows(SCORES, {"doc_id": _unpack(block["doc_ids"]), "n_bytes": sizes, "n_tokens": np.diff(at), "n_known": np.add.reduceat((count > 0).astype(np.int64), at[:-1]), "known_log10": np.add.reduceat(np.log10(count + 1), at[:-1]), "score": log10}))
+            count = count_of[words]
+            out.append(_rows(SCORES, {"doc_id": unpack(block["doc_ids"]), "n_bytes": sizes, "n_tokens": np.diff(at), "n_known": np.add.reduceat((count > 0).astype(np.int64), at[:-1]), "known_log10": np.add.reduceat(np.log10(count + 1), at[:-1]), "score": log10}))
         return pa.Table.from_batches(out)
 
     return score
@@ -248,8 +160,9 @@ def _log_gamma(x: Column) -> Column:
 
 
 def _weighted(nodes: DataFrame) -> DataFrame:
-    """Adds the log probability of a node's training bits and the weight of its own estimate.
+    """Adds the log probability of a node's training bits, its estimate of a 1 and the weight of that.
 
+    A node without training bits has no estimate.
     ``below`` is the log probability that the next deeper nodes give to the same
     bits; it is null at the greatest depth.
     """
@@ -258,7 +171,8 @@ def _weighted(nodes: DataFrame) -> DataFrame:
     mixed = F.greatest("own", "below") + F.log1p(F.exp(-F.abs(F.col("own") - F.col("below")))) - math.log(2)
     nodes = nodes.withColumn("total", F.coalesce(mixed, "own"))
     share = F.when(F.col("below").isNull(), 1.0).otherwise(F.exp(F.col("own") - F.col("total") - math.log(2)))
-    return nodes.select("node", "zeros", "ones", "total", share.alias("share"), ((b + 0.5) / (a + b + 1)).alias("estimate"))
+    estimate = F.when(a + b > 0, (b + 0.5) / (a + b + 1))
+    return nodes.select("node", "zeros", "ones", "total", share.alias("share"), estimate.alias("estimate"))
 
 
 def weigh_tree(leaves: DataFrame, depth: int) -> DataFrame:
@@ -274,8 +188,9 @@ def weigh_tree(leaves: DataFrame, depth: int) -> DataFrame:
         nodes = levels[0].groupBy(at_depth(d).alias("node")).agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("total").alias("below"))
         levels.insert(0, written(_weighted(nodes), "context-tree"))
 
-    seen = F.expr("zeros + ones > 0")
-    mix = levels[0].select("node", (F.col("share") * F.col("estimate")).alias("mixed"), (1 - F.col("share")).alias("rest"), F.col("estimate").alias("last"))
+    seen = F.col("estimate").isNotNull()
+    root = F.coalesce("estimate", F.lit(0.5))
+    mix = levels[0].select("node", (F.col("share") * root).alias("mixed"), (1 - F.col("share")).alias("rest"), root.alias("last"))
     for d in range(1, depth + 1):
         above = mix.withColumnRenamed("node", "parent")
         if d <= 2:
@@ -304,22 +219,23 @@ def score_texts(docs: DataFrame, learns: Column, depth: int = DEPTH) -> DataFram
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), learns.alias("learns")).where("doc_id is not null")
     slices = written(texts.mapInArrow(_slices(depth), SLICES), "text-slices")
-    sizes = {r["kind"]: r["n"] for r in slices.where("kind is not null").groupBy("kind").agg(F.sum("n_keys").alias("n")).collect()}
-
-    def dealt(kind: str, shift: int) -> tuple[DataFrame, int]:
-        ranges = sizes.get(kind, 0) // KEYS_PER_RANGE * 2 + 1  # odd, so that every bit of a key has a say
-        return slices.where(F.col("kind") == kind).select("slice", "keys", "counts").mapInArrow(_deal(ranges, shift), ASKS), ranges
+    asked = {r["kind"]: r for r in slices.where("kind is not null").groupBy("kind").agg(F.sum("n_keys").alias("n_keys"), F.count("*").alias("slices")).collect()}
+    n_keys = lambda kind: asked[kind]["n_keys"] if asked else 0
 
-    asks, _ = dealt("words", 0)
-    words = written(asks.groupBy("range").applyInArrow(_answer_words, ANSWERS), "word-counts")
-    tokens, kinds = words.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
+    words = written(answered(slices.where("kind = 'words'"), n_keys("words")), "word-counts")
+    tokens, kinds = words.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
 
-    asks, ranges = dealt("bytes", 8)
+    ranges = ranges_for(n_keys("bytes"), KEYS_PER_RANGE)
+    asks = in_ranges(slices.where("kind = 'bytes'"), ranges, shift=8)  # the bytes that follow one context stay together
     leaves = weigh_tree(asks.groupBy("range").applyInArrow(_grow_leaves, "node long, zeros long, ones long"), depth)
-    leaves = leaves.withColumn("range", F.pmod(F.shiftright("node", 8), F.lit(ranges)))
-    answers = asks.groupBy("range").cogroup(leaves.groupBy("range")).applyInArrow(_answer_runs, ANSWERS)
-
-    scored = slices.where("text is not null").groupBy("slice").cogroup(words.unionByName(answers).groupBy("slice")).applyInArrow(_score(depth), SCORES)
+    leaves = leaves.withColumn("range", F.pmod(F.shiftright("node", 8), F.lit(ranges))).repartition(ranges, "range")
+    runs = asks.groupBy("range").cogroup(leaves.groupBy("range")).applyInArrow(_answer_runs, ANSWERS)
+    answers = words.select("slice", F.lit("words").alias("kind"), "keys", "answers").union(runs.select("slice", F.lit("bytes"), "keys", "answers"))
+
+    # a task for each slice or two, however the session sets its shuffles
+    tasks = 2 * asked["bytes"]["slices"] if asked else 1
+    by_slice = lambda rows: rows.repartition(tasks, "slice").groupBy("slice")
+    scored = by_slice(slices.where("text is not null")).cogroup(by_slice(answers)).applyInArrow(_score(depth), SCORES)
     return scored.select(
         "doc_id", "n_bytes", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("known_log10") - F.col("n_tokens") * math.log10(tokens + kinds + 1)).alias("base_score"),
