@@ -1,10 +1,12 @@
 """Laws the reports obey, and the shape of their physical plans."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from tierlens.functions.time import DateRange
-from tierlens.operators.activity import daily_tier_counts
+from tierlens.operators.activity import account_activity, daily_tier_counts
 from tierlens.operators.lifecycle import (
     MONTHLY_CATEGORIES,
     category_pivot,
@@ -95,12 +97,38 @@ def test_reports_run_without_python_workers(tables, build):
 
 
 def test_publications_are_aggregated_per_group_before_the_joins(tables):
-    plan = _plan(daily_tier_counts(tables, DateRange.of(START, END)))
+    plan = _plan(account_activity(tables, DateRange.of(START, END)))
     first_join = min(plan.find("Join"), plan.find("BroadcastHashJoin") if "BroadcastHashJoin" in plan else len(plan))
     assert "partial_count" in plan
     assert plan.rfind("partial_count") > first_join
 
 
+def test_daily_counts_shuffle_publications_once_and_split_the_busiest_group(spark, tables):
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+    }
+    before = {k: spark.conf.get(k, None) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    try:
+        # several map tasks, as a split is made of whole map outputs
+        daily = daily_tier_counts(replace(tables, publications=tables.publications.repartition(8)), DateRange.of(START, END))
+        daily.collect()
+        final = _plan(daily)
+        once = _plan(daily_tier_counts(tables, DateRange.of(START, END)))
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in final
+    join = once.index("SortMergeJoin [group_id")
+    publications = once[join : once.index("publications.parquet")]
+    assert publications.count("Exchange") == 1 and "Aggregate" not in publications
+
+
 @pytest.mark.parametrize("build", [overview_report, monthly_report])
 def test_each_base_table_is_scanned_once_per_role(tables, build):
     plan = _plan(build(tables))

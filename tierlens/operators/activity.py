@@ -1,7 +1,8 @@
 """Publication activity per tier label, account, month and day.
 
-All of these aggregate :func:`~tierlens.operators.attribution.contract_activity`,
-so publications are reduced per group before they meet the joins.
+Except for the daily counts, these aggregate
+:func:`~tierlens.operators.attribution.contract_activity`, so publications are
+reduced per group before they meet the joins.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tierlens.functions.tiers import tier_code, tier_label
 from tierlens.functions.time import DateRange, day_bucket
-from tierlens.operators.attribution import account_tier_activity, contract_activity
+from tierlens.operators.attribution import account_tier_activity, contract_activity, date_range_filter, static_contracts
 from tierlens.sources.tables import Tables
 
 # Time buckets of an event: none, calendar month, calendar day.
@@ -88,8 +89,12 @@ def daily_tier_counts(tables: Tables, rng: DateRange) -> DataFrame:
 
     Codes come from the raw contract tier; every unlisted value shares the null
     code. The counts sum to the number of facts.
+
+    A group has few publications a day, so counting them per group and day first
+    would shuffle nearly every row twice. Publications go to their contracts
+    directly instead, and Spark splits the busiest group's share of that join.
     """
-    act = contract_activity(tables, {"publication_count": rng}, day_buckets())
-    return act.groupBy("timestamp", tier_code("raw_tier").alias("tier")).agg(
-        F.sum("publication_count").cast("long").alias("publication_count")
-    )
+    online = date_range_filter(tables.publications, rng).where(F.col("group_id").isNotNull())
+    online = online.select("group_id", day_bucket(F.col("first_online_at")).alias("timestamp"))
+    coded = static_contracts(tables).select("group_id", tier_code("raw_tier").alias("tier"))
+    return online.join(coded, "group_id").groupBy("timestamp", "tier").agg(F.count("*").alias("publication_count"))
