@@ -5,9 +5,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tierlens.functions.time import DateRange
-from tierlens.operators.activity import daily_tier_counts
+from tierlens.operators.activity import account_activity, active_users, approx_active_users, daily_tier_counts, month_buckets
 from tierlens.operators.attribution import publication_facts
-from tierlens.operators.quantiles import approx_tier_quartiles
+from tierlens.operators.quantiles import approx_global_quartiles, approx_tier_quartiles
 from tierlens.operators.versions import latest_versions
 from tierlens.plans.bundle import report_bundle, report_bundle_per_tier
 from tierlens.sources.sinks import write_csv
@@ -86,12 +86,51 @@ def test_stopped_stream_goes_on_where_it_was(spark, tmp_path):
     assert sorted(tuple(r) for r in got) == [(dt.date(2021, 1, 3), 5, 3), (dt.date(2021, 1, 4), 5, 1)]
 
 
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    frame = lambda rows, table: spark.createDataFrame(rows, declared_schema(table))
+    accounts = range(1, 9)
+    tables = Tables.of(
+        frame([(i, day(1), None) for i in accounts], "accounts"),
+        frame([(i, "gold") for i in accounts], "contracts"),
+        frame([(10 + i, i) for i in accounts], "publication_groups"),
+        frame([], "publications"),
+    )
+    count = lambda t: account_activity(t, RANGE)
+    online = lambda key, account: (10 + account, day(3), key, "title", day(3), day(3))
+    batches = [[online(i, i) for i in accounts], [online(20, 3)], [(99, day(3), 21, "title", day(3), day(3))], [online(22, 3), online(23, 4)]]
+    for i, rows in enumerate(batches):  # the stream stops after each batch and goes on
+        frame(rows, "publications").coalesce(1).write.parquet(f"{tmp_path}/in/{i}")
+        stream = rc.publication_stream(spark, f"{tmp_path}/in/*")
+        rc.run_stream(stream, count, tables, f"{tmp_path}/out", f"{tmp_path}/state", bucket_key="account_id", buckets=100).awaitTermination()
+    got = {r["account_id"]: r["publication_count"] for r in rc.bucketed_table(spark, f"{tmp_path}/out").collect()}
+    assert got == {i: {3: 3, 4: 2}.get(i, 1) for i in accounts}
+    written = [len(list(tmp_path.glob(f"out/batch_id={i}/run=*/bucket=*"))) for i in range(4)]
+    assert written[0] > 2 and written[1:] == [1, 0, 2]
+
+
 def test_quartiles_have_the_nearest_rank(spark):
     activity = spark.createDataFrame([("a", n) for n in range(1, 44)] + [("b", 5)], "tier string, publication_count long")
     got = {r["tier"]: (r["q1"], r["q3"]) for r in approx_tier_quartiles(activity).collect()}
     assert got == {"a": (11.0, 32.0), "b": (5.0, 5.0)}
 
 
+def test_estimates_stay_within_their_limits(spark):
+    tables, two_years = load_tables(spark, data_dir("sf0.01")), DateRange.of("2021-01-01", "2022-12-31")
+    for buckets in ((), month_buckets()):
+        keys = [name for name, _ in buckets]
+        exact = {tuple(r)[:-1]: r["cnt"] for r in active_users(account_activity(tables, two_years, buckets), keys).collect()}
+        found = {tuple(r)[:-1]: r["cnt_estimate"] for r in approx_active_users(tables, two_years, buckets).collect()}
+        assert found.keys() == exact.keys()
+        assert all(abs(found[k] - n) <= 0.05 * n for k, n in exact.items())
+    counts = daily_tier_counts(tables, two_years)
+    values = sorted(r["publication_count"] for r in counts.collect())
+    row = approx_global_quartiles(counts).first()
+    assert row["rows"] == len(values) and row["upper_fence"] == row["q3"] + 1.5 * (row["q3"] - row["q1"])
+    for p, q in ((0.25, row["q1"]), (0.75, row["q3"])):
+        first, last = values.index(q) + 1, len(values) - values[::-1].index(q)
+        assert first - 0.01 * len(values) <= p * len(values) <= last + 0.01 * len(values)
+
+
 def test_second_write_replaces_the_first(spark, tmp_path):
     for n in (3, 2):
         write_csv(spark.range(n), f"{tmp_path}/csv", ["id"], mode="overwrite")

@@ -10,6 +10,10 @@ Progress lives in the query's checkpoint folder. A batch replayed after a
 failure starts from the same earlier folder and writes the same rows again,
 in a folder of its own, of which the last one counts.
 
+Counts with very many keys, such as those per account, are kept in buckets of
+keys. A batch then reads and writes only the buckets it touches, and the newest
+folder of each bucket counts.
+
 With a lateness allowance, a day closes that many days after it ends. Only
 arrival times move time, and whether a row is too late depends on the row
 alone, so results don't depend on how rows were cut into batches.
@@ -70,6 +74,37 @@ def _batch_writer(counts: Callable[[Tables], DataFrame], tables: Tables, sink_di
     return write
 
 
+def _newest_buckets(spark: SparkSession, sink_dir: str, before: int | None = None) -> DataFrame:
+    """The newest counts of every bucket, or those that stood before the batch ``before``."""
+    rows = spark.read.parquet(sink_dir)
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
+    # folder names only, and one row per bucket
+    newest = rows.select("bucket", "batch_id", "run").distinct().groupBy("bucket").agg(F.max(F.struct("batch_id", "run")).alias("at")).collect()
+    wanted = [f"(bucket = {r['bucket']} and batch_id = {r['at']['batch_id']} and run = {r['at']['run']})" for r in newest]
+    return rows.where(" or ".join(wanted) or "false").drop("batch_id", "run")
+
+
+def _bucket_writer(counts: Callable[[Tables], DataFrame], tables: Tables, sink_dir: str, key: str, buckets: int):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        total = counts(replace(tables, publications=batch)).withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")).persist()
+        try:
+            touched = [r["bucket"] for r in total.select("bucket").distinct().collect()]
+            if batch_id > 0 and touched:
+                before = _newest_buckets(spark, sink_dir, batch_id).where(F.col("bucket").isin(touched))
+                keys = [c for c in total.columns if c != COUNT]
+                new = total.unionByName(before).groupBy(*keys).agg(F.sum(COUNT).alias(COUNT))
+            else:
+                new = total
+            if touched or batch_id == 0:
+                new.repartition("bucket").write.partitionBy("bucket").parquet(f"{sink_dir}/batch_id={batch_id}/run={time.time_ns()}")
+        finally:
+            total.unpersist()
+
+    return write
+
+
 def run_stream(
     stream: DataFrame,
     counts: Callable[[Tables], DataFrame],
@@ -78,20 +113,28 @@ def run_stream(
     checkpoint_dir: str,
     lateness_days: int | None = None,
     available_now: bool = True,
+    bucket_key: str | None = None,
+    buckets: int = 64,
 ) -> StreamingQuery:
     """Keep ``counts`` of all publications that arrived current under ``sink_dir``.
 
     ``counts`` turns tables into keys and a ``publication_count`` that may be
     summed over parts of the publications. With ``lateness_days`` its keys
     include the day as ``timestamp``; each day is published, marked ``closed``,
-    by the batch that closes it, and rows arriving later are dropped.
+    by the batch that closes it, and rows arriving later are dropped. With
+    ``bucket_key``, one of the keys, counts are kept in ``buckets`` and read with
+    :func:`bucketed_table`; it can't be combined with a lateness allowance.
 
     With ``available_now`` the query processes everything already landed, in
     as many micro-batches as the source allows, and then stops.
     """
-    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
-        _batch_writer(counts, tables, sink_dir, lateness_days)
-    )
+    if bucket_key is None:
+        write = _batch_writer(counts, tables, sink_dir, lateness_days)
+    elif lateness_days is None:
+        write = _bucket_writer(counts, tables, sink_dir, bucket_key, buckets)
+    else:
+        raise ValueError("counts in buckets don't close")
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -106,6 +149,11 @@ def current_table(spark: SparkSession, sink_dir: str) -> DataFrame:
     return _written_by(spark, sink_dir, newest or 0)
 
 
+def bucketed_table(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The counts as of the newest batch, kept in buckets."""
+    return _newest_buckets(spark, sink_dir).drop("bucket")
+
+
 def closed_days(spark: SparkSession, sink_dir: str, ended: bool = False) -> DataFrame:
     """Final counts of the days that have closed: ``timestamp, tier, publication_count``.
 
