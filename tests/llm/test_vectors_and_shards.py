@@ -4,11 +4,12 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tierlens.llm.jobs import shard_documents
 from tierlens.llm.sharding import fill_table, place_rows
-from tierlens.llm.vector_search import nearest_vectors
+from tierlens.llm.vector_search import NONE, KdTree, NearestSoFar, nearest_vectors, search_tree
 
 
 def test_search_equals_a_full_scan(spark):
@@ -29,6 +30,37 @@ def test_search_equals_a_full_scan(spark):
     assert nearest_vectors(df.where("vec_id < 3"), F.lit(True)).count() == 6
 
 
+def test_search_over_many_runs_equals_a_full_scan(spark, monkeypatch):
+    from tierlens.llm import vector_search as vs
+
+    monkeypatch.setattr(vs, "SHARD_VECTORS", 60)
+    monkeypatch.setattr(vs, "QUERIES_PER_BLOCK", 40)
+    rng = random.Random(7)
+    vectors = {i: [rng.gauss(0, 1) for _ in range(8)] for i in range(900)}
+    vectors |= {900 + i: vectors[3] for i in range(40)}
+    df = spark.createDataFrame([*vectors.items()], "vec_id long, embedding array<double>")
+    df = df.union(df)  # repeated rows count once
+    whole = {i: [math.floor(64 * x) for x in v] for i, v in vectors.items()}
+    got = {}
+    for r in nearest_vectors(df, F.col("vec_id") % 6 == 0, k=5).orderBy("query_id", "rank").collect():
+        got.setdefault(r["query_id"], []).append((-r["score"], r["vec_id"]))
+    assert got == {q: sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)[:5] for q in whole if q % 6 == 0}
+
+
+def test_a_known_floor_saves_leaves():
+    rng = np.random.default_rng(1)
+    points = np.rint(64 * np.concatenate([rng.normal(c, 0.1, (600, 4)) for c in (-3, -1, 1, 3)]))
+    ids, queries, tree = np.arange(len(points)), points[::50], KdTree(points)
+    assert len(tree.child) > 8 and (tree.low[0] == points.min(axis=0)).all()
+    free = NearestSoFar(queries, np.full(len(queries), NONE), ids, 3)
+    read = search_tree(free, tree, points, ids)
+    assert len(queries) <= read < len(queries) * tree.child.count(0) / 2
+    told = NearestSoFar(queries, free.floor, ids, 3)
+    assert search_tree(told, tree, points, ids) <= read and (np.sort(told.keys) == np.sort(free.keys)).all()
+    better = NearestSoFar(queries, free.bounds(np.arange(len(queries)), tree.low[0], tree.high[0]) + 1, ids, 3)
+    assert search_tree(better, tree, points, ids) == 0
+
+
 def test_table_is_even_and_changes_little():
     names = [f"s{i}" for i in range(10)]
     before, after = fill_table(names, 5003), fill_table(names[:-1], 5003)
