@@ -11,10 +11,8 @@ many sources there are, not on how many documents.
 from __future__ import annotations
 
 import json
-import math
 from collections import deque
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,63 +46,91 @@ def capped_targets(sizes: Mapping, weights: Mapping, total: float, most: float)
         capped.update((s, most * sizes[s]) for s in above)
 
 
-@dataclass
-class _Arc:
-    to: int
-    room: int
-    cost: int
-    back: int
+class FlowNetwork:
+    """Arcs with room left; arc ``i ^ 1`` runs back along arc ``i``."""
+
+    def __init__(self, nodes: int):
+        self.leaving: list[list[int]] = [[] for _ in range(nodes)]
+        self.to: list[int] = []
+        self.room: list[int] = []
+
+    def arc(self, a: int, b: int, room: int) -> int:
+        self.leaving[a].append(len(self.to))
+        self.leaving[b].append(len(self.to) + 1)
+        self.to += [b, a]
+        self.room += [room, 0]
+        return len(self.to) - 2
+
+    def _distances(self, start: int, end: int) -> list[int] | None:
+        """Steps from ``start`` to each node over arcs with room, or None if they don't reach ``end``."""
+        away, todo = [-1] * len(self.leaving), deque([start])
+        away[start] = 0
+        while todo:
+            a = todo.popleft()
+            for i in self.leaving[a]:
+                if self.room[i] and away[self.to[i]] < 0:
+                    away[self.to[i]] = away[a] + 1
+                    todo.append(self.to[i])
+        return away if away[end] >= 0 else None
+
+    def fill(self, start: int, end: int) -> None:
+        """Send as much as fits from ``start`` to ``end``, along shortest paths of one length after another."""
+        while away := self._distances(start, end):
+            next_arc, path, at = [0] * len(away), [], start
+            while True:
+                if at == end:
+                    sent = min(self.room[i] for i in path)
+                    for i in path:
+                        self.room[i] -= sent
+                        self.room[i ^ 1] += sent
+                    full = next(k for k, i in enumerate(path) if not self.room[i])
+                    at = self.to[path[full] ^ 1]
+                    del path[full:]
+                elif next_arc[at] < len(self.leaving[at]):
+                    i = self.leaving[at][next_arc[at]]
+                    if self.room[i] and away[self.to[i]] == away[at] + 1:
+                        path.append(i)
+                        at = self.to[i]
+                    else:
+                        next_arc[at] += 1
+                elif path:
+                    at = self.to[path.pop() ^ 1]
+                    next_arc[at] += 1
+                else:
+                    break
 
 
 def cheapest_flow(patterns: Sequence[tuple[tuple, int]], quotas: Mapping, most: int) -> list[int]:
     """Words to take from each pattern so that quotas fill at the least repetition cost.
 
-    ``patterns`` are (sources, words) pairs. The k-th repetition of a word
-    costs k * k, so arcs of rising cost fill in order. The flow is built along
-    shortest paths and is the largest one of the least cost.
+    ``patterns`` are (sources, words) pairs. The k-th repetition of a word costs
+    k * k. Only arcs into patterns cost anything, so a cheapest path is one whose
+    first arc is cheapest, and such paths stay the cheapest until none is left:
+    filling the network with fresh words first, then with each repetition in
+    turn, gives the largest flow of the least cost.
     """
-    names = list(quotas)
-    sink = len(patterns) + len(names) + 1
-    graph: list[list[_Arc]] = [[] for _ in range(sink + 1)]
-
-    def arc(a: int, b: int, room: int, cost: int) -> None:
-        graph[a].append(_Arc(b, room, cost, len(graph[b])))
-        graph[b].append(_Arc(a, 0, -cost, len(graph[a]) - 1))
-
+    place = {s: len(patterns) + 1 + i for i, s in enumerate(quotas)}
+    end = len(patterns) + len(place) + 1
+    network = FlowNetwork(end + 1)
+    taken = [network.arc(0, i, 0) for i in range(1, len(patterns) + 1)]
     for i, (members, words) in enumerate(patterns, 1):
-        for k in range(most):
-            arc(0, i, words, k * k)
         for s in members:
-            if s in quotas:
-                arc(i, len(patterns) + 1 + names.index(s), most * words, 0)
-    for j, s in enumerate(names, len(patterns) + 1):
-        arc(j, sink, quotas[s], 0)
-
-    while True:
-        cost, via, todo = {0: 0}, {}, deque([0])
-        while todo:
-            a = todo.popleft()
-            for e in graph[a]:
-                if e.room and cost[a] + e.cost < cost.get(e.to, math.inf):
-                    cost[e.to], via[e.to] = cost[a] + e.cost, (a, e)
-                    todo.append(e.to)
-        if sink not in cost:
-            break
-        path, at = [], sink
-        while at:
-            at, e = via[at]
-            path.append(e)
-        sent = min(e.room for e in path)
-        for e in path:
-            e.room -= sent
-            graph[e.to][e.back].room += sent
-    return [sum(graph[e.to][e.back].room for e in graph[0] if e.to == i) for i in range(1, len(patterns) + 1)]
+            if s in place:
+                network.arc(i, place[s], most * words)
+    for s, at in place.items():
+        network.arc(at, end, quotas[s])
+    for _ in range(most):
+        for i, (_, words) in zip(taken, patterns):
+            network.room[i] += words
+        network.fill(0, end)
+    return [network.room[i ^ 1] for i in taken]
 
 
 def mix_sources(docs: DataFrame, members: Column, weights, total_share: float = 1.5, most: int = 2, seed: int = SEED) -> DataFrame:
     """How many words the mix takes from every document.
 
-    ``docs`` needs ``doc_id`` and ``text``; rows without an id are left out. ``members`` is
+    ``docs`` needs ``doc_id`` and ``text``; rows without an id are left out, and an
+    empty table gives an empty result. ``members`` is
     the array of the sources a document belongs to; null is a source like any
     other. ``weights`` maps the list of all sources to a dict of their weights.
     The mix holds ``total_share`` times all words, and nothing more than
