@@ -2,16 +2,18 @@
 
 Fixed patterns find assignments to secret-like names, access keys and long
 hexadecimal strings. They miss secrets of other shapes, so every string of eight
-characters or more near a sensitive word is also measured: the compressor is
-primed with common code identifiers, then compresses the surrounding text with
-and without the string. Ordinary names cost a few bytes more; random keys cost nearly their own
-length, and are reported.
+characters or more near a sensitive word is also measured: a compressor that
+knows common code identifiers and the most frequent words of the corpus itself
+compresses the surrounding text with and without the string. Ordinary words and
+names cost a few bytes more; random keys cost nearly their own length, and are
+reported. Strings without a letter are numbers of some kind and are not measured.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -28,9 +30,15 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 
 SENSITIVE = re.compile(r"(?ai:password|passwd|secret|token|api_?key|credential|private|bearer|authorization|session|signature|certificate|encryption|key|salt)")
 CANDIDATE = re.compile(r"(?:[A-Za-z0-9+/_]|-(?!-)){8,}={0,2}")  # two hyphens are a border line
+LETTER = re.compile("[A-Za-z]")
 NEAR = 100  # characters between a sensitive word and a string, on either side
 SURROUNDING = 200
 NOVEL_SHARE = 0.7
+WORD_SHARE = 0.95  # of strings written like a word: random ones of small letters alone look no different
+WORD_SHAPE = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+FREQUENT = re.compile(r"[a-zà-ÿ_]{4,40}")  # the pieces of a key that many copies hold are too short
+FEWEST = 10
+DICTIONARY_WORDS = 8192
 
 # Identifiers and words common in source code and configuration files.
 IDENTIFIERS = """
@@ -59,8 +67,9 @@ frozen ground must have damaged its pillars. "Give me just five more minutes," h
 class NoveltyMeter:
     """Marginal compressed bytes of a string after its surroundings and the identifiers."""
 
-    def __init__(self):
-        dictionary = zstandard.ZstdCompressionDict(IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    def __init__(self, words: str = ""):
+        dictionary = zstandard.ZstdCompressionDict((IDENTIFIERS + words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(level=9)
         self.compressor = zstandard.ZstdCompressor(level=9, dict_data=dictionary, write_content_size=False)
 
     def share(self, before: str, candidate: str, after: str) -> float:
@@ -69,12 +78,20 @@ class NoveltyMeter:
         own = candidate.encode()
         return (len(self.compressor.compress(around + own)) - len(self.compressor.compress(around)) - 1) / len(own)
 
+    def is_novel(self, before: str, candidate: str, after: str) -> bool:
+        """Whether neither the surroundings nor the dictionary explain ``candidate``. Words in capitals count as small ones."""
+        if WORD_SHAPE.fullmatch(candidate):
+            return self.share(before.lower(), candidate.lower(), after.lower()) >= WORD_SHARE
+        return self.share(before, candidate, after) >= NOVEL_SHARE
+
 
 def _novel(text: str, known: list[tuple[int, int, str]], meter: NoveltyMeter) -> list[tuple[int, int, str]]:
     """Novel strings near a sensitive word or near the last such string, outside the ``known`` finds."""
     words = [m.span() for m in SENSITIVE.finditer(text)]
     found, word, find, reach, covered = [], 0, 0, -1, 0
     for m in CANDIDATE.finditer(text) if words else ():
+        if not LETTER.search(m[0]):
+            continue
         a, b = m.span()
         while word < len(words) and words[word][0] <= b + NEAR:
             reach = max(reach, words[word][1] + NEAR)
@@ -82,7 +99,7 @@ def _novel(text: str, known: list[tuple[int, int, str]], meter: NoveltyMeter) ->
         while find < len(known) and known[find][0] < b:
             covered = max(covered, known[find][1])
             find += 1
-        if a <= reach and covered <= a and meter.share(text[max(0, a - SURROUNDING) : a], m[0], text[b : b + SURROUNDING]) >= NOVEL_SHARE:
+        if a <= reach and covered <= a and meter.is_novel(text[max(0, a - SURROUNDING) : a], m[0], text[b : b + SURROUNDING]):
             found.append((a, b, "novel"))
             reach = max(reach, b + NEAR)  # the next line of a key block
     return found
@@ -96,18 +113,34 @@ def find_secrets(text: str, meter: NoveltyMeter) -> list[tuple[int, int, str]]:
     return sorted(spans + _novel(text, sorted(spans), meter), key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    meter = NoveltyMeter()
-    line = lambda spans: ",".join(f"{kind}:{a}:{b}" for a, b, kind in spans)
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches):
-        rows = []
-        for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-            spans = find_secrets(text, meter)
-            kinds = [kind for _, _, kind in spans]
-            base = line(s for s in spans if s[2] != "novel")
-            rows.append((doc_id, *map(kinds.count, KINDS), hashlib.sha256(base.encode()).hexdigest(), line(spans)))
-        types = (*[pa.int64()] * 5, pa.string(), pa.string())
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["doc_id", "n_assign", "n_access", "n_hex", "n_novel", "base_sha256", "spans"])
+        counts = Counter(word for text in part.column("text").to_pylist() for word in FREQUENT.findall(text))
+        if counts:
+            yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], names=["word", "n"])
+
+
+def frequent_words(texts: DataFrame, most: int = DICTIONARY_WORDS) -> str:
+    """The ``most`` frequent words of all texts, the most frequent last, where the compressor finds them cheapest."""
+    words = texts.select("text").mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= FEWEST)
+    return " ".join(r["word"] for r in reversed(words.orderBy(F.desc("n"), "word").limit(most).collect()))
+
+
+def _scan(words: str):
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        meter = NoveltyMeter(words)
+        line = lambda spans: ",".join(f"{kind}:{a}:{b}" for a, b, kind in spans)
+        for part in text_slices(batches):
+            rows = []
+            for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
+                spans = find_secrets(text, meter)
+                kinds = [kind for _, _, kind in spans]
+                base = line(s for s in spans if s[2] != "novel")
+                rows.append((doc_id, *map(kinds.count, KINDS), hashlib.sha256(base.encode()).hexdigest(), line(spans)))
+            types = (*[pa.int64()] * 5, pa.string(), pa.string())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["doc_id", "n_assign", "n_access", "n_hex", "n_novel", "base_sha256", "spans"])
+
+    return scan
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:
@@ -116,6 +149,8 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     ``spans`` lists all finds as ``kind:start:end`` in code points, end
     exclusive. ``base_sha256`` is the checksum of the same list without the
     ``novel`` finds. Texts without finds have 0 counts and an empty list.
+    Repeated rows are scanned as often as they come, texts of any length as a
+    whole; an empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(_scan, "doc_id long, n_assign long, n_access long, n_hex long, n_novel long, base_sha256 string, spans string")
+    return texts.mapInArrow(_scan(frequent_words(texts)), "doc_id long, n_assign long, n_access long, n_hex long, n_novel long, base_sha256 string, spans string")
