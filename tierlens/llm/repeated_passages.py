@@ -26,13 +26,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlens.llm.tables import ids_and_texts, partitions, text_slices
+from tierlens.llm.asks import ranges_for
+from tierlens.llm.tables import ids_and_texts, text_slices
 from tierlens.llm.wordhash import mix, utf8_buffer, windows, word_hashes
 
 WINDOW_WORDS = 50
 PERIOD = 31
 COVER = (1, 5, 11, 24, 25, 27)  # every difference modulo 31 occurs between two of these
 ANCHOR_WORDS = WINDOW_WORDS - PERIOD + 1
+RANGE_BYTES = 16 << 20  # of text for each range of hashes
 
 PACKED = "range int, hashes binary, owners binary, places binary, ids binary, matched binary"
 ENTRY = np.dtype([("doc_id", "i8"), ("place", "u4")])
@@ -195,12 +197,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept_text``, the kept
     words joined by one space.
     """
-    ranges = partitions(docs.sparkSession)
     texts = ids_and_texts(docs)
+    ranges = ranges_for(texts.agg(F.sum(F.octet_length("text"))).first()[0], RANGE_BYTES)
 
     def places(packed: DataFrame, dtype, later_only: bool) -> DataFrame:
-        found = packed.groupBy("range").applyInArrow(_matches(dtype, later_only, ranges), "bucket int, entries binary")
-        return found.groupBy("bucket").applyInArrow(_by_document, "doc_id long, places binary")
+        found = packed.repartition(ranges, "range").groupBy("range").applyInArrow(_matches(dtype, later_only, ranges), "bucket int, entries binary")
+        return found.repartition(ranges, "bucket").groupBy("bucket").applyInArrow(_by_document, "doc_id long, places binary")
 
     anchors = places(texts.mapInArrow(_anchors(ranges), PACKED), np.uint32, later_only=False)
     repeats = places(texts.join(anchors, "doc_id").mapInArrow(_near_anchors(ranges), PACKED), np.uint64, later_only=True)
