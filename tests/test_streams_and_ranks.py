@@ -97,14 +97,16 @@ def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     )
     count = lambda t: account_activity(t, RANGE)
     online = lambda key, account: (10 + account, day(3), key, "title", day(3), day(3))
-    batches = [[online(i, i) for i in accounts], [online(20, 3)], [(99, day(3), 21, "title", day(3), day(3))], [online(22, 3), online(23, 4)]]
+    ownerless = [(99, day(3), 21, "title", day(3), day(3))]
+    batches = [ownerless, [online(i, i) for i in accounts], [online(20, 3)], ownerless, [online(22, 3), online(23, 4)]]
     for i, rows in enumerate(batches):  # the stream stops after each batch and goes on
         frame(rows, "publications").coalesce(1).write.parquet(f"{tmp_path}/in/{i}")
         stream = rc.publication_stream(spark, f"{tmp_path}/in/*")
         rc.run_stream(stream, count, tables, f"{tmp_path}/out", f"{tmp_path}/state", bucket_key="account_id", buckets=100).awaitTermination()
+        assert i > 0 or rc.bucketed_table(spark, f"{tmp_path}/out").count() == 0
     got = {r["account_id"]: r["publication_count"] for r in rc.bucketed_table(spark, f"{tmp_path}/out").collect()}
     assert got == {i: {3: 3, 4: 2}.get(i, 1) for i in accounts}
-    written = [len(list(tmp_path.glob(f"out/batch_id={i}/run=*/bucket=*"))) for i in range(4)]
+    written = [len(list(tmp_path.glob(f"out/batch_id={i}/run=*/bucket=*"))) for i in range(1, 5)]
     assert written[0] > 2 and written[1:] == [1, 0, 2]
 
 

@@ -97,8 +97,11 @@ def _bucket_writer(counts: Callable[[Tables], DataFrame], tables: Tables, sink_d
                 new = total.unionByName(before).groupBy(*keys).agg(F.sum(COUNT).alias(COUNT))
             else:
                 new = total
-            if touched or batch_id == 0:
-                new.repartition("bucket").write.partitionBy("bucket").parquet(f"{sink_dir}/batch_id={batch_id}/run={time.time_ns()}")
+            path = f"{sink_dir}/batch_id={batch_id}/run={time.time_ns()}"
+            if touched:
+                new.repartition("bucket").write.partitionBy("bucket").parquet(path)
+            elif batch_id == 0:
+                total.drop("bucket").coalesce(1).write.parquet(f"{path}/bucket=-1")  # no rows, but their columns
         finally:
             total.unpersist()
 
