@@ -65,6 +65,7 @@ CASES = {
     "daily_counts_incremental": (jobs.daily_counts_incremental_job, inc.DAILY_COUNTS_INCREMENTAL_SQL),
     "account_usage_review": (jobs.account_usage_review_job, rv.ACCOUNT_USAGE_REVIEW_SQL),
     "monthly_restatement": (jobs.monthly_restatement_job, rv.MONTHLY_RESTATEMENT_SQL),
+    "active_user_flow": (jobs.active_user_flow_job, rv.ACTIVE_USER_FLOW_SQL),
     "signup_cohort_retention": (jobs.signup_cohort_retention_job, rv.SIGNUP_COHORT_RETENTION_SQL),
 }
 

@@ -404,3 +404,8 @@ def monthly_restatement_job(spark: SparkSession, root: str) -> DataFrame:
 def signup_cohort_retention_job(spark: SparkSession, root: str) -> DataFrame:
     """Live and publishing accounts of each sign-up month, month by month."""
     return reviews.signup_cohort_retention(_tables(spark, root), RANGE)
+
+
+def active_user_flow_job(spark: SparkSession, root: str) -> DataFrame:
+    """First-time, staying, returning and stopping publishers of each month and tier."""
+    return reviews.active_user_flow(_tables(spark, root), RANGE)

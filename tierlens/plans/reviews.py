@@ -20,6 +20,9 @@ from tierlens.session import shared_root
 from tierlens.sources.tables import Tables
 
 
+EARLIEST = "1000-01-01"  # before any publication
+
+
 def _reported() -> Column:
     return F.col("tier").isin(*REPORT_TIERS)
 
@@ -133,3 +136,34 @@ def signup_cohort_retention(tables: Tables, rng: DateRange) -> DataFrame:
         ratio_half_up("live_users", "cohort_users").alias("perc_live_users"),
         ratio_half_up("active_users", "cohort_users").alias("perc_active_users"),
     )
+
+
+def active_user_flow(tables: Tables, rng: DateRange) -> DataFrame:
+    """Why the number of publishing accounts changed from month to month, per label.
+
+    One row per month of the range and label with any fact up to its end. Active
+    accounts published for the first time under the label, stayed from the month
+    before or came back after a pause; ``stopped_users`` were active in the month
+    before only. Facts before the range count as history.
+    """
+    history = account_activity(tables, DateRange.of(EARLIEST, rng.end), month_buckets()).where(_reported())
+    own = Window.partitionBy("tier", "account_id").orderBy("month")
+    active = history.select("tier", "account_id", (F.col("yr") * 12 + F.col("mth") - 1).alias("month"))
+    active = active.select("tier", "month", F.lag("month").over(own).alias("before"), F.lead("month").over(own).alias("after"))
+    change = {
+        "active_users": F.lit(True),
+        "first_time_users": F.col("before").isNull(),
+        "retained_users": F.col("before") == F.col("month") - 1,
+        "returned_users": F.col("before") < F.col("month") - 1,
+        "leaving": F.col("after").isNull() | (F.col("after") > F.col("month") + 1),
+    }
+    counts = active.groupBy("tier", "month").agg(*(F.count_if(c).alias(name) for name, c in change.items()))
+    # who leaves after a month is missed in the next one
+    flow = counts.drop("leaving").withColumn("stopped_users", F.lit(0).cast("long")).unionByName(
+        counts.select("tier", (F.col("month") + 1).alias("month"), F.col("leaving").alias("stopped_users")), allowMissingColumns=True
+    )
+    first, last = (d.year * 12 + d.month - 1 for d in (rng.start, rng.end))
+    spine = counts.select("tier").distinct().withColumn("month", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    names = [*list(change)[:4], "stopped_users"]
+    rows = spine.join(flow, ["tier", "month"], "left").groupBy("tier", "month").agg(*(F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in names))
+    return rows.select(F.floor(F.col("month") / 12).cast("int").alias("yr"), (F.col("month") % 12 + 1).cast("int").alias("mth"), "tier", *names)

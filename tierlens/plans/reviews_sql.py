@@ -52,3 +52,21 @@ SELECT year(signup)::INTEGER AS cohort_yr, month(signup)::INTEGER AS cohort_mth,
   users::BIGINT AS cohort_users, live::BIGINT AS live_users, active::BIGINT AS active_users,
   {share('live', 'users')} AS perc_live_users, {share('active', 'users')} AS perc_active_users
 FROM counted"""
+
+ACTIVE_USER_FLOW_SQL = f"""WITH active AS (
+  SELECT DISTINCT coalesce(c.tier, 'Unknown') AS tier, a.id, date_trunc('month', p.first_online_at)::TIMESTAMP AS m
+  FROM publications p JOIN publication_groups g ON g.id = p.group_id
+  JOIN contracts c ON c.account_id = g.account_id JOIN accounts a ON a.id = c.account_id
+  WHERE p.first_online_at <= TIMESTAMP '2022-12-31' AND coalesce(c.tier, 'Unknown') IN {TIER_LIST}
+), begun AS (SELECT tier, id, min(m) AS first FROM active GROUP BY ALL),
+months AS (SELECT m::TIMESTAMP AS m FROM generate_series(TIMESTAMP '2021-01-01', TIMESTAMP '2022-12-01', INTERVAL 1 MONTH) t(m)),
+state AS (
+  SELECT tier, months.m AS m, first, now.id IS NOT NULL AS here, past.id IS NOT NULL AS there
+  FROM begun CROSS JOIN months
+  LEFT JOIN active now USING (tier, id, m)
+  LEFT JOIN (SELECT tier, id, m + INTERVAL 1 MONTH AS m FROM active) past USING (tier, id, m)
+)
+SELECT year(m)::INTEGER AS yr, month(m)::INTEGER AS mth, tier, count(*) FILTER (here)::BIGINT AS active_users,
+  count(*) FILTER (here AND first = m)::BIGINT AS first_time_users, count(*) FILTER (here AND there)::BIGINT AS retained_users,
+  count(*) FILTER (here AND NOT there AND first < m)::BIGINT AS returned_users, count(*) FILTER (there AND NOT here)::BIGINT AS stopped_users
+FROM state GROUP BY m, tier"""
