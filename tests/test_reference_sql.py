@@ -6,6 +6,7 @@ from tierlens import jobs
 from tierlens.operators import attribution_sql as a
 from tierlens.operators import audits_sql as au
 from tierlens.operators import series_sql as s
+from tierlens.plans import curation_sql as cu
 from tierlens.plans import incremental_sql as inc
 from tierlens.plans import reports_sql as r
 from tierlens.plans import reviews_sql as rv
@@ -66,6 +67,7 @@ CASES = {
     "account_usage_review": (jobs.account_usage_review_job, rv.ACCOUNT_USAGE_REVIEW_SQL),
     "monthly_restatement": (jobs.monthly_restatement_job, rv.MONTHLY_RESTATEMENT_SQL),
     "active_user_flow": (jobs.active_user_flow_job, rv.ACTIVE_USER_FLOW_SQL),
+    "curated_publications": (jobs.curated_publications_job, cu.CURATED_PUBLICATIONS_SQL),
     "signup_cohort_retention": (jobs.signup_cohort_retention_job, rv.SIGNUP_COHORT_RETENTION_SQL),
 }
 

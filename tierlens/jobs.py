@@ -28,7 +28,7 @@ from tierlens.operators.forecast import (
 )
 from tierlens.operators.sarima import PARAM_NAMES
 from tierlens.operators.shares import tier_selection, with_share
-from tierlens.plans import bundle, forecasting, incremental, reports, reviews
+from tierlens.plans import bundle, curation, forecasting, incremental, loss_risk, reports, reviews
 from tierlens.plans.reports import DEFAULT_END, DEFAULT_SPINE, DEFAULT_START
 from tierlens.session import fresh_dir
 from tierlens.sources.sinks import read_csv, write_csv, write_parquet
@@ -38,6 +38,7 @@ from tierlens.operators.versions import PUBLICATION_COLUMNS
 
 RANGE = DateRange.of(DEFAULT_START, DEFAULT_END)
 WINDOW = DateRange.of(*DEFAULT_SPINE)
+NEXT_HALF_YEAR = DateRange.of("2022-07-01", DEFAULT_END)
 LONG_SERIES = 37  # positions of a long group series: three seasons and a day
 
 
@@ -279,6 +280,11 @@ def publications_latest_version_job(spark: SparkSession, root: str) -> DataFrame
     return spark.read.parquet(path)
 
 
+def curated_publications_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every publication once, from the clean table and the quarantine that the job writes."""
+    return curation.write_curated(_tables(spark, root), fresh_dir(spark, "publications-curated"))
+
+
 def dangling_key_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return audits.dangling_key_audit(_tables(spark, root))
 
@@ -409,3 +415,8 @@ def signup_cohort_retention_job(spark: SparkSession, root: str) -> DataFrame:
 def active_user_flow_job(spark: SparkSession, root: str) -> DataFrame:
     """First-time, staying, returning and stopping publishers of each month and tier."""
     return reviews.active_user_flow(_tables(spark, root), RANGE)
+
+
+def account_loss_risk_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each live account's risk of leaving in the second half of 2022, and whether it left."""
+    return loss_risk.account_loss_risk(_tables(spark, root), NEXT_HALF_YEAR)
