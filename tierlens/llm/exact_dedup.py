@@ -5,8 +5,8 @@ vertical tab, form feed and carriage return is deleted. Steps:
 
 1. One light row per document (id, 64-bit key, SHA-256, length) is written to
    the shared folder, and its text bytes are summed by key prefix.
-2. A directory over key prefixes is doubled until no bucket holds more than its
-   share of bytes; only overfull buckets are split.
+2. A directory over key prefixes is doubled until no bucket holds more than 64 MiB
+   of text; only overfull buckets are split. Its greatest depth follows the data.
 3. Texts go to the task that owns their bucket, sorted by key. It compares the
    bytes of texts with equal keys and chains those that differ. Equal texts of
    one batch travel as one row, so a text with very many copies stays small.
@@ -28,11 +28,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlens.llm.tables import ids_and_texts, partitions, rows_with_ids, text_slices, written
+from tierlens.llm.asks import ranges_for
+from tierlens.llm.tables import ids_and_texts, rows_with_ids, text_slices, written
 
 WHITE_SPACE = b" \t\n\v\f\r"
-MAX_DEPTH = 16
-BUCKETS_PER_PARTITION = 4
+BUCKET_BYTES = 64 << 20
+SLOTS_PER_BUCKET = 2
 
 MEMBERS = "doc_id long, key long, text_sha256 string, n_points long, n_bytes long"
 FRAGMENTS = "key long, text_sha256 string, bucket int, norm binary, best_points long, best_id long, copies long"
@@ -68,6 +69,11 @@ def _members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def deepest_level(buckets: int) -> int:
+    """Depth at which a directory has :data:`SLOTS_PER_BUCKET` slots or more for each bucket."""
+    return (buckets * SLOTS_PER_BUCKET - 1).bit_length()
+
+
 def build_directory(loads: np.ndarray, capacity: float) -> np.ndarray:
     """Bucket of every deepest-level slot, by repeated directory doubling.
 
@@ -150,26 +156,27 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document with the document that stands for its text.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Rows
-    without an id are left out; repeated rows are documents of equal text. Of equal texts the one with the most code points before
-    normalising stays, then the smallest id. Null texts count as empty, and all
-    empty texts are equal. An empty table gives an empty result.
+    without an id are left out; repeated rows are documents of equal text. Of
+    equal texts the one with the most code points before normalising stays, then
+    the smallest id. Null texts count as empty, and all empty texts are equal. An
+    empty table gives an empty result.
 
     Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
     """
-    spark = docs.sparkSession
     texts = ids_and_texts(docs)
     members = written(texts.mapInArrow(_members, MEMBERS), "text-digests")
 
-    slot = F.shiftrightunsigned("key", 64 - MAX_DEPTH)
-    loads = np.zeros(1 << MAX_DEPTH)
-    # at most 2^16 rows, however many documents there are
-    for row in members.groupBy(slot.alias("slot")).agg(F.sum("n_bytes").alias("n")).toLocalIterator():
+    buckets = ranges_for(members.agg(F.sum("n_bytes")).first()[0], BUCKET_BYTES)
+    depth = deepest_level(buckets)
+    loads = np.zeros(1 << depth)
+    # one number per slot: four million for a hundred terabytes of text
+    for row in members.groupBy(F.shiftrightunsigned("key", 64 - depth).alias("slot")).agg(F.sum("n_bytes").alias("n")).toLocalIterator():
         loads[row["slot"]] = row["n"]
-    directory = build_directory(loads, loads.sum() / (BUCKETS_PER_PARTITION * partitions(spark)))
+    directory = build_directory(loads, BUCKET_BYTES).astype(np.int32)
 
     index = written(
         texts.mapInArrow(_fragments(directory), FRAGMENTS)
-        .repartition("bucket")
+        .repartition(buckets, "bucket")
         .sortWithinPartitions("bucket", "key")
         .mapInArrow(_own_bucket, INDEX),
         "text-index",

@@ -9,7 +9,7 @@ also starts in a document with a smaller id. Two steps find these windows:
    window holds an anchor that both documents hashed. Six anchors in 31 words
    are sent instead of one per word.
 2. *Extension.* Around anchors that several documents share, all 50-word windows
-   are hashed in full and the smallest document of each is found.
+   are hashed in full, to 128 bits, and the smallest document of each is found.
 
 Hashes travel in ranges, one packed row per batch and range. Of documents in one
 batch that share a hash, only the smallest sends it; the others' matches are
@@ -38,6 +38,7 @@ RANGE_BYTES = 16 << 20  # of text for each range of hashes
 
 PACKED = "range int, hashes binary, owners binary, places binary, ids binary, matched binary"
 ENTRY = np.dtype([("doc_id", "i8"), ("place", "u4")])
+SECOND_HASH = np.uint64(0x5851F42D4C957F2D)  # turns words into other words, for a second hash of a window
 _ON_COVER = np.isin(np.arange(PERIOD), COVER)
 
 
@@ -60,9 +61,15 @@ def _entries(docs: np.ndarray, places: np.ndarray) -> np.ndarray:
     return out
 
 
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    """Where runs of equal columns start."""
+    return np.flatnonzero(np.concatenate(([True], (values[:, 1:] != values[:, :-1]).any(axis=0))))
+
+
 def _pack(ids: np.ndarray, found: list[tuple[int, np.ndarray, np.ndarray]], ranges: int, dtype, later_only: bool) -> Iterator[pa.RecordBatch]:
     """One row per hash range of (document number, places, hashes) triples.
 
+    Hashes come as columns of one or more numbers, of which the first gives the range.
     ``matched`` holds the matches within the batch, by bucket of documents.
     """
     found = [x for x in found if len(x[1])]
@@ -70,26 +77,26 @@ def _pack(ids: np.ndarray, found: list[tuple[int, np.ndarray, np.ndarray]], rang
         return
     owner = np.repeat(np.array([i for i, _, _ in found], dtype=np.uint16), [len(p) for _, p, _ in found])
     place = np.concatenate([p for _, p, _ in found]).astype(np.uint32)
-    values = np.concatenate([h for _, _, h in found])
+    values = np.concatenate([h for _, _, h in found], axis=1)
 
-    order = np.lexsort((ids[owner], values))
-    owner, place, values = owner[order], place[order], values[order]
+    order = np.lexsort((ids[owner], *values[::-1]))
+    owner, place, values = owner[order], place[order], values[:, order]
     docs = ids[owner].astype(np.int64)
-    start = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))
-    size = np.diff(np.concatenate((start, [len(values)])))
+    start = _run_starts(values)
+    size = np.diff(np.concatenate((start, [len(docs)])))
     later = docs > np.repeat(docs[start], size)
     sure = later if later_only else np.repeat(later[start + size - 1], size)
     matched = _by_bucket(_entries(docs[sure], place[sure]), ranges)
-    owner, place, values = owner[~later], place[~later], values[~later]
+    owner, place, values = owner[~later], place[~later], values[:, ~later]
 
     # sorted by value, and so by range
-    part = ((values >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+    part = ((values[0] >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
     at = np.searchsorted(part, np.arange(ranges + 1, dtype=np.uint64))
     rows = []
     for r in sorted({*np.flatnonzero(np.diff(at)).tolist(), *matched}):
         own = slice(at[r], at[r + 1])
         used, local = np.unique(owner[own], return_inverse=True)
-        rows.append((r, values[own].astype(dtype).tobytes(), local.astype(np.uint16).tobytes(), place[own].tobytes(), ids[used].astype(np.int64).tobytes(), matched.get(r, b"")))
+        rows.append((r, values[:, own].astype(dtype).tobytes(), local.astype(np.uint16).tobytes(), place[own].tobytes(), ids[used].astype(np.int64).tobytes(), matched.get(r, b"")))
     types = (pa.int32(), *[pa.binary()] * 5)
     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["range", "hashes", "owners", "places", "ids", "matched"])
 
@@ -102,7 +109,7 @@ def _anchors(ranges: int):
             for i, (a, b) in enumerate(zip(at[:-1], at[1:])):
                 if b - a >= WINDOW_WORDS:
                     places = cover_positions(b - a - ANCHOR_WORDS + 1)
-                    found.append((i, places, windows(words[a:b], ANCHOR_WORDS)[places]))
+                    found.append((i, places, windows(words[a:b], ANCHOR_WORDS)[None, places]))
             # the low half tells anchors of one range apart well enough: step 2 is exact
             yield from _pack(part.column("doc_id").to_numpy(), found, ranges, np.uint32, later_only=False)
 
@@ -125,30 +132,31 @@ def _near_anchors(ranges: int):
                 np.add.at(held, np.maximum(anchors - PERIOD + 1, 0), 1)
                 np.add.at(held, anchors + 1, -1)
                 places = np.flatnonzero(np.cumsum(held)[: b - a - WINDOW_WORDS + 1])
-                found.append((i, places, windows(words[a:b], WINDOW_WORDS)[places]))
+                both = [windows(w, WINDOW_WORDS)[places] for w in (words[a:b], mix(words[a:b] ^ SECOND_HASH))]
+                found.append((i, places, np.stack(both)))
             yield from _pack(part.column("doc_id").to_numpy(), found, ranges, np.uint64, later_only=True)
 
     return pack
 
 
-def _matches(dtype, later_only: bool, buckets: int):
+def _matches(dtype, numbers: int, later_only: bool, buckets: int):
     """Places whose hash several documents hold; with ``later_only``, not in the smallest of them.
 
-    They come as :data:`ENTRY` records, one row per bucket of documents.
+    A hash is that many ``numbers``. Places come as :data:`ENTRY` records, one row per bucket of documents.
     """
 
     def match(table: pa.Table) -> pa.Table:
         hashes, docs = [], []
         for h, o, i in zip(*(table.column(c).to_pylist() for c in ("hashes", "owners", "ids"))):
-            hashes.append(np.frombuffer(h, dtype=dtype))
+            hashes.append(np.frombuffer(h, dtype=dtype).reshape(numbers, -1))
             docs.append(np.frombuffer(i, dtype=np.int64)[np.frombuffer(o, dtype=np.uint16)])
-        hashes, docs = np.concatenate(hashes), np.concatenate(docs)
+        hashes, docs = np.concatenate(hashes, axis=1), np.concatenate(docs)
         places = np.frombuffer(b"".join(table.column("places").to_pylist()), dtype=np.uint32)
-        order = np.argsort(hashes)
-        hashes, docs, places = hashes[order], docs[order], places[order]
-        if len(hashes):
-            start = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
-            size = np.diff(np.concatenate((start, [len(hashes)])))
+        order = np.lexsort(hashes[::-1])
+        hashes, docs, places = hashes[:, order], docs[order], places[order]
+        if len(docs):
+            start = _run_starts(hashes)
+            size = np.diff(np.concatenate((start, [len(docs)])))
             least = np.repeat(np.minimum.reduceat(docs, start), size)
             hit = docs > least if later_only else least < np.repeat(np.maximum.reduceat(docs, start), size)
             docs, places = docs[hit], places[hit]
@@ -200,12 +208,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     texts = ids_and_texts(docs)
     ranges = ranges_for(texts.agg(F.sum(F.octet_length("text"))).first()[0], RANGE_BYTES)
 
-    def places(packed: DataFrame, dtype, later_only: bool) -> DataFrame:
-        found = packed.repartition(ranges, "range").groupBy("range").applyInArrow(_matches(dtype, later_only, ranges), "bucket int, entries binary")
+    def places(packed: DataFrame, dtype, numbers: int, later_only: bool) -> DataFrame:
+        found = packed.repartition(ranges, "range").groupBy("range").applyInArrow(_matches(dtype, numbers, later_only, ranges), "bucket int, entries binary")
         return found.repartition(ranges, "bucket").groupBy("bucket").applyInArrow(_by_document, "doc_id long, places binary")
 
-    anchors = places(texts.mapInArrow(_anchors(ranges), PACKED), np.uint32, later_only=False)
-    repeats = places(texts.join(anchors, "doc_id").mapInArrow(_near_anchors(ranges), PACKED), np.uint64, later_only=True)
+    anchors = places(texts.mapInArrow(_anchors(ranges), PACKED), np.uint32, 1, later_only=False)
+    repeats = places(texts.join(anchors, "doc_id").mapInArrow(_near_anchors(ranges), PACKED), np.uint64, 2, later_only=True)
     return texts.join(repeats, "doc_id", "left").mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_text string")
 
 

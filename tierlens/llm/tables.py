@@ -61,8 +61,3 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit:
             j = min(max(j, i + 1), i + SLICE_ROWS, len(size))
             yield batch.slice(i, j - i)
             i = j
-
-
-def partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions, which users set to suit their input."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
