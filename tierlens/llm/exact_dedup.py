@@ -166,8 +166,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     texts = ids_and_texts(docs)
     members = written(texts.mapInArrow(_members, MEMBERS), "text-digests")
 
-    buckets = ranges_for(members.agg(F.sum("n_bytes")).first()[0], BUCKET_BYTES)
-    depth = deepest_level(buckets)
+    depth = deepest_level(ranges_for(members.agg(F.sum("n_bytes")).first()[0], BUCKET_BYTES))
     loads = np.zeros(1 << depth)
     # one number per slot: four million for a hundred terabytes of text
     for row in members.groupBy(F.shiftrightunsigned("key", 64 - depth).alias("slot")).agg(F.sum("n_bytes").alias("n")).toLocalIterator():
@@ -176,7 +175,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
     index = written(
         texts.mapInArrow(_fragments(directory), FRAGMENTS)
-        .repartition(buckets, "bucket")
+        .repartitionById(int(directory.max()) + 1, "bucket")  # hashed, several buckets could meet in one task
         .sortWithinPartitions("bucket", "key")
         .mapInArrow(_own_bucket, INDEX),
         "text-index",
