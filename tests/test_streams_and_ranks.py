@@ -2,10 +2,11 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tierlens.functions.time import DateRange
-from tierlens.operators.activity import account_activity, active_users, approx_active_users, daily_tier_counts, month_buckets
+from tierlens.operators.activity import account_activity, active_users, approx_active_users, daily_tier_counts, month_buckets, publications_by_tier
 from tierlens.operators.attribution import publication_facts
 from tierlens.operators.quantiles import approx_global_quartiles, approx_tier_quartiles
 from tierlens.operators.versions import latest_versions
@@ -165,3 +166,21 @@ def test_latest_version_sorts_once(spark):
     latest = latest_versions(rows)
     assert final_plan(latest).count("Sort [") <= 1
     assert latest.select(F.max("first_online_at")).first()[0] == day(4)
+
+
+TWO_YEARS = DateRange.of("2021-01-01", "2022-12-31")
+
+
+@pytest.mark.parametrize(
+    "counts",
+    [
+        lambda t: daily_tier_counts(t, TWO_YEARS),
+        lambda t: publications_by_tier(t, TWO_YEARS, month_buckets()),
+        lambda t: account_activity(t, TWO_YEARS),
+    ],
+    ids=["daily", "monthly", "accounts"],
+)
+def test_a_batch_broadcasts_no_table(spark, counts):
+    tables = load_tables(spark, data_dir("sf0.01"))
+    assert "BroadcastExchange" in final_plan(counts(tables))
+    assert "BroadcastExchange" not in final_plan(counts(rc.with_batch(tables, tables.publications)))

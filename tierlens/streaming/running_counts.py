@@ -23,7 +23,6 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,10 +54,20 @@ def _written_by(spark: SparkSession, sink_dir: str, batch_id: int) -> DataFrame:
     return rows.where(F.col("run") == F.lit(rows.agg(F.max("run")).first()[0])).drop("run")
 
 
+def with_batch(tables: Tables, publications: DataFrame) -> Tables:
+    """The tables with a batch as their publications, to be joined by sorting.
+
+    A broadcast would take the other tables through Spark's driver in every batch.
+    """
+    return Tables(
+        tables.accounts.hint("merge"), tables.contracts.hint("merge"), tables.groups.hint("merge"), publications.hint("merge")
+    )
+
+
 def _batch_writer(counts: Callable[[Tables], DataFrame], tables: Tables, sink_dir: str, lateness_days: int | None):
     def write(batch: DataFrame, batch_id: int) -> None:
         in_time = batch if lateness_days is None else batch.where(F.col("updated_at") < _closing_time("first_online_at", lateness_days))
-        total = counts(replace(tables, publications=in_time))
+        total = counts(with_batch(tables, in_time))
         if batch_id > 0:
             before = _written_by(batch.sparkSession, sink_dir, batch_id - 1)
             if lateness_days is not None:
@@ -88,7 +97,7 @@ def _newest_buckets(spark: SparkSession, sink_dir: str, before: int | None = Non
 def _bucket_writer(counts: Callable[[Tables], DataFrame], tables: Tables, sink_dir: str, key: str, buckets: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        total = counts(replace(tables, publications=batch)).withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")).persist()
+        total = counts(with_batch(tables, batch)).withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")).persist()
         try:
             touched = [r["bucket"] for r in total.select("bucket").distinct().collect()]
             if batch_id > 0 and touched:
