@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tierlens.functions.time import DateRange
-from tierlens.plans.curation import clean_path, count_misplaced, quarantine_path, write_curated
+from tierlens.plans.curation import clean_path, count_misplaced, curated_publications, quarantine_path, write_curated
 from tierlens.plans.loss_risk import account_loss_risk
 from tierlens.session import fresh_dir
 from tierlens.sources.tables import load_tables
@@ -94,3 +94,11 @@ def test_accounts_that_left_had_the_higher_risk(spark):
     n, m = lost.sum(), (~lost).sum()
     assert (ranks[lost].sum() - n * (n + 1) / 2) / (n * m) > 0.7
     assert rows["risk"].mean() == pytest.approx(lost.mean(), rel=0.5)
+
+
+def test_publications_are_sorted_by_id_only(spark):
+    """The busiest group's rows would be sorted in one task."""
+    plan = curated_publications(load_tables(spark, data_dir("sf0.01")))._jdf.queryExecution().executedPlan().toString()
+    publications = plan[: plan.index("publications.parquet")]
+    assert "ShuffledHashJoin [group_id" in publications
+    assert not [line for line in publications.splitlines() if "Sort [group_id" in line]

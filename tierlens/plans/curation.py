@@ -42,9 +42,11 @@ def curated_publications(tables: Tables) -> DataFrame:
     ``group_missing``, ``account_missing``, ``contract_missing`` or
     ``online_before_created``. A publication that never went online can be usable.
     """
-    current = latest_versions(tables.publications.select(*PUBLICATION_COLUMNS))
-    # an outer join from the publications' side, so the busiest group's partition can be split
-    owned = current.join(group_owners(tables), "group_id", "left")
+    # Publications meet their groups first and are then dealt out by id, so the busiest group's
+    # rows are never sorted in one task. Hashing the groups spares the sort before the join.
+    owners = group_owners(tables).hint("shuffle_hash")
+    owned = tables.publications.select(*PUBLICATION_COLUMNS).join(owners, "group_id", "left")
+    current = latest_versions(owned.select(*PUBLICATION_COLUMNS, "account_id", "tiers", "account_exists"))
     reason = (
         F.when(F.col("account_exists").isNull(), "group_missing")
         .when(~F.col("account_exists"), "account_missing")
@@ -52,7 +54,7 @@ def curated_publications(tables: Tables) -> DataFrame:
         .when(F.col("first_online_at") < F.col("created_at"), "online_before_created")
     )
     tiers = F.coalesce("tiers", F.array().cast("array<string>"))
-    return owned.select(*PUBLICATION_COLUMNS, "account_id", tiers.alias("tiers"), reason.alias("reason"))
+    return current.select(*PUBLICATION_COLUMNS, "account_id", tiers.alias("tiers"), reason.alias("reason"))
 
 
 def clean_path(path: str) -> str:
