@@ -111,6 +111,24 @@ def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     assert written[0] > 2 and written[1:] == [1, 0, 2]
 
 
+def test_small_batches_take_few_tasks(spark, tmp_path):
+    for i in range(2):
+        spark.createDataFrame([publication(i, day(3), day(3 + i))], declared_schema("publications")).coalesce(1).write.parquet(f"{tmp_path}/in/{i}")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        stream = rc.publication_stream(spark, f"{tmp_path}/in/*")
+        count = lambda t: account_activity(t, RANGE)
+        query = rc.run_stream(stream, count, small_tables(spark, []), f"{tmp_path}/out", f"{tmp_path}/state", bucket_key="account_id")
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [r["publication_count"] for r in rc.bucketed_table(spark, f"{tmp_path}/out").collect()] == [2]
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages if s and s.numCompletedTasks) < 50
+
+
 def test_quartiles_have_the_nearest_rank(spark):
     activity = spark.createDataFrame([("a", n) for n in range(1, 44)] + [("b", 5)], "tier string, publication_count long")
     got = {r["tier"]: (r["q1"], r["q3"]) for r in approx_tier_quartiles(activity).collect()}

@@ -12,7 +12,8 @@ in a folder of its own, of which the last one counts.
 
 Counts with very many keys, such as those per account, are kept in buckets of
 keys. A batch then reads and writes only the buckets it touches, and the newest
-folder of each bucket counts.
+folder of each bucket counts. What a batch counted itself is first written under
+``_own_counts``; those folders can be deleted once their batch is done.
 
 With a lateness allowance, a day closes that many days after it ends. Only
 arrival times move time, and whether a row is too late depends on the row
@@ -32,6 +33,7 @@ from tierlens.functions.time import ntz_literal
 from tierlens.sources.tables import Tables, conform, declared_schema
 
 COUNT = "publication_count"
+OWN_COUNTS = "_own_counts"  # Spark's readers pass over names that begin with an underscore
 
 
 def publication_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -97,22 +99,22 @@ def _newest_buckets(spark: SparkSession, sink_dir: str, before: int | None = Non
 def _bucket_writer(counts: Callable[[Tables], DataFrame], tables: Tables, sink_dir: str, key: str, buckets: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        total = counts(with_batch(tables, batch)).withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")).persist()
-        try:
-            touched = [r["bucket"] for r in total.select("bucket").distinct().collect()]
-            if batch_id > 0 and touched:
-                before = _newest_buckets(spark, sink_dir, batch_id).where(F.col("bucket").isin(touched))
-                keys = [c for c in total.columns if c != COUNT]
-                new = total.unionByName(before).groupBy(*keys).agg(F.sum(COUNT).alias(COUNT))
-            else:
-                new = total
-            path = f"{sink_dir}/batch_id={batch_id}/run={time.time_ns()}"
-            if touched:
-                new.repartition("bucket").write.partitionBy("bucket").parquet(path)
-            elif batch_id == 0:
-                total.drop("bucket").coalesce(1).write.parquet(f"{path}/bucket=-1")  # no rows, but their columns
-        finally:
-            total.unpersist()
+        run = f"batch_id={batch_id}/run={time.time_ns()}"
+        # written, not cached: a cached plan keeps every shuffle partition as a task, however small
+        own = f"{sink_dir}/{OWN_COUNTS}/{run}"
+        counts(with_batch(tables, batch)).withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")).write.parquet(own)
+        total = spark.read.parquet(own)
+        touched = [r["bucket"] for r in total.select("bucket").distinct().collect()]
+        if batch_id > 0 and touched:
+            before = _newest_buckets(spark, sink_dir, batch_id).where(F.col("bucket").isin(touched))
+            keys = [c for c in total.columns if c != COUNT]
+            new = total.unionByName(before).groupBy(*keys).agg(F.sum(COUNT).alias(COUNT))
+        else:
+            new = total
+        if touched:
+            new.repartition("bucket").write.partitionBy("bucket").parquet(f"{sink_dir}/{run}")
+        elif batch_id == 0:
+            total.drop("bucket").coalesce(1).write.parquet(f"{sink_dir}/{run}/bucket=-1")  # no rows, but their columns
 
     return write
 
